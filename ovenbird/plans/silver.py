@@ -118,6 +118,13 @@ def silver_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+SILVER_TRANSACTION_COLUMNS = (
+    "transaction_id", "customer_id", "franchise_id", "transaction_ts", "transaction_date",
+    "product", "quantity", "unit_price", "total_price", "payment_method", "card_number_masked",
+    "has_price_mismatch",
+)
+
+
 # Reasons a raw till line is refused, in the order they are tested.
 REJECT_REASONS = ("null_transaction_id", "null_customer_id", "null_franchise_id",
                   "bad_quantity", "bad_unit_price")

@@ -9,6 +9,7 @@ trial build writes to ``<schema>_<layer>`` so production stays untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ovenbird.session import state_dir
 
@@ -63,3 +64,33 @@ def write_quarantine(df: DataFrame, name: str, source: str) -> DataFrame:
     path = state_dir(spark, "quarantine", name, source)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table at ``path``, or an empty one with ``schema``."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder (on any Hadoop file system)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def insert_if_absent(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Merge ``rows`` into the Parquet table at ``path``: keys already present
+    are never touched, new keys are appended.  Re-merging the same rows
+    changes nothing.  Returns the whole table after the merge."""
+    spark = rows.sparkSession
+    schema = rows.schema
+    existing = read_if_exists(spark, path, schema)
+    new = rows.join(existing.select(key), key, "left_anti")
+    new.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
