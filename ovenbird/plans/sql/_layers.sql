@@ -230,3 +230,115 @@ rs AS (
                 ELSE 'Poor Reputation' END AS reputation_tier
     FROM rs_base
 )
+,
+ev_parsed AS (
+    SELECT event_id, ts, source, detail_type, detail,
+           CASE WHEN json_valid(detail) THEN detail END AS j
+    FROM pipeline_events
+),
+ev_checked AS (
+    SELECT event_id, ts, source, detail_type, detail,
+           CASE WHEN source IS DISTINCT FROM 'airflow.dbt' THEN 'other_source'
+                WHEN detail_type IS DISTINCT FROM 'DbtTaskFailed' THEN 'other_detail_type'
+                WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed_detail'
+                WHEN NOT coalesce(json_type(j, '$.dag_id') = 'VARCHAR'
+                                  AND json_extract_string(j, '$.dag_id') <> ''
+                                  AND json_type(j, '$.task_id') = 'VARCHAR'
+                                  AND json_extract_string(j, '$.task_id') <> '', false)
+                     THEN 'missing_ids' END AS reason,
+           json_extract_string(j, '$.dag_id') AS dag_id,
+           json_extract_string(j, '$.task_id') AS task_id,
+           json_extract_string(j, '$.run_id') AS run_id,
+           coalesce(CASE WHEN json_type(j, '$.try_number') IN ('BIGINT', 'UBIGINT')
+                         THEN TRY_CAST(json_extract(j, '$.try_number') AS INTEGER) END, 1) AS try_number,
+           coalesce(CASE WHEN json_type(j, '$.log_url') = 'VARCHAR'
+                         THEN json_extract_string(j, '$.log_url') END, '') AS log_url
+    FROM ev_parsed
+),
+fe AS (
+    SELECT DISTINCT event_id, ts, dag_id, task_id, run_id, try_number, log_url
+    FROM ev_checked WHERE reason IS NULL
+),
+fe_keyed AS (
+    SELECT *, CAST(timezone('UTC', ts) AS DATE) AS claim_day,
+           dag_id || '#' || task_id || '#' || strftime(CAST(timezone('UTC', ts) AS DATE), '%Y-%m-%d') AS attempt_key
+    FROM fe
+),
+fpd_all AS (
+    SELECT *, row_number() OVER (PARTITION BY attempt_key ORDER BY ts, event_id) = 1 AS admitted
+    FROM fe_keyed
+),
+log_distinct AS (
+    SELECT DISTINCT dag_id, run_id, task_id, try_number, line_no, message FROM task_log_lines
+),
+log_ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY dag_id, run_id, task_id, try_number ORDER BY line_no DESC) AS r,
+           count(*) OVER (PARTITION BY dag_id, run_id, task_id, try_number) AS total_lines
+    FROM log_distinct
+),
+tail300 AS (
+    SELECT * FROM log_ranked WHERE r <= 300
+),
+cls_lines AS (
+    SELECT dag_id, run_id, task_id, try_number,
+           count(*) AS tail_lines,
+           CASE WHEN bool_or(contains(message, 'Failure in test ')) THEN 'data_quality'
+                WHEN bool_or(contains(message, 'cannot be resolved') OR contains(message, 'UNRESOLVED_COLUMN')) THEN 'missing_column'
+                WHEN bool_or(contains(message, 'Compilation Error')) THEN 'compile_error'
+                ELSE 'unknown' END AS error_type,
+           arg_min(message, line_no) FILTER (WHERE contains(message, 'Failure in test ')) AS dq_line,
+           arg_min(message, line_no) FILTER (WHERE contains(message, ' in model ')) AS mc_line,
+           arg_min(message, line_no) FILTER (WHERE contains(message, 'Compilation Error')) AS ce_line,
+           arg_min(message, line_no) FILTER (WHERE contains(message, 'cannot be resolved')) AS unresolved_line
+    FROM tail300
+    GROUP BY ALL
+),
+cls_model AS (
+    SELECT *,
+           CASE error_type WHEN 'data_quality' THEN dq_line WHEN 'missing_column' THEN mc_line
+                           WHEN 'compile_error' THEN ce_line END AS model_line
+    FROM cls_lines
+),
+cls_named AS (
+    SELECT *,
+           (SELECT n FROM (VALUES ('silver_customers'), ('silver_franchises'), ('silver_suppliers'),
+                                  ('silver_transactions'), ('silver_customer_reviews'),
+                                  ('gold_dim_customers'), ('gold_dim_suppliers'), ('gold_dim_franchises'),
+                                  ('gold_fact_sales'), ('gold_franchise_performance'), ('gold_customer_ltv'),
+                                  ('gold_product_performance'), ('gold_review_sentiment')) AS names(n)
+            WHERE instr(model_line, n) > 0
+            ORDER BY instr(model_line, n), length(n) DESC LIMIT 1) AS affected_model
+    FROM cls_model
+),
+classified AS (
+    SELECT dag_id, run_id, task_id, try_number, error_type, affected_model,
+           CASE WHEN error_type = 'missing_column' AND regexp_matches(unresolved_line, '^[^`]*`[^`]*`')
+                     THEN regexp_extract(unresolved_line, '^[^`]*`([^`]*)`', 1)
+                WHEN error_type = 'data_quality' AND contains(model_line, 'not_null_' || affected_model || '_')
+                     THEN split_part(substr(model_line, instr(model_line, 'not_null_' || affected_model || '_')
+                                                        + length('not_null_' || affected_model || '_')), ' ', 1)
+           END AS affected_column,
+           error_type IN ('missing_column', 'compile_error') AS fixable,
+           tail_lines
+    FROM cls_named
+),
+risk AS (
+    SELECT change_id, files_changed, lines_changed, error_type,
+           CASE WHEN len(reasons) = 0 THEN 'low_risk' ELSE 'needs_review' END AS risk_level,
+           reasons
+    FROM (
+        SELECT change_id, files_changed, lines_changed, error_type,
+               list_filter([CASE WHEN files_changed > 2 THEN 'too_many_files' END,
+                            CASE WHEN lines_changed > 80 THEN 'too_many_lines' END,
+                            CASE WHEN error_type IS NULL OR error_type NOT IN ('missing_column', 'compile_error')
+                                 THEN 'error_type_not_allowed' END,
+                            CASE WHEN bad_path THEN 'disallowed_paths' END], lambda x: x IS NOT NULL) AS reasons
+        FROM (
+            SELECT change_id, count(DISTINCT path) AS files_changed,
+                   CAST(sum(coalesce(added, 0) + coalesce(removed, 0)) AS BIGINT) AS lines_changed,
+                   min(error_type) AS error_type,
+                   bool_or(NOT coalesce(starts_with(path, 'models/'), false)) AS bad_path
+            FROM (SELECT DISTINCT ON (change_id, path) * FROM change_files)
+            GROUP BY change_id))
+)

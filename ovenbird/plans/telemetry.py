@@ -260,7 +260,8 @@ def classify_tails(tails: DataFrame) -> DataFrame:
     # For a failed not_null test: the text after "not_null_<model>_" up to
     # the next space.
     dq_prefix = F.concat(F.lit("not_null_"), F.col("affected_model"), F.lit("_"))
-    after = F.expr("substring_index(_model_line, concat('not_null_', affected_model, '_'), -1)")
+    after = F.expr("substr(_model_line, instr(_model_line, concat('not_null_', affected_model, '_'))"
+                   " + length(concat('not_null_', affected_model, '_')))")
     dq_column = F.when(F.contains(F.col("_model_line"), dq_prefix),
                        F.substring_index(after, " ", 1))
     return (tails.withColumn("error_type", error_type)
