@@ -20,6 +20,7 @@ from ovenbird.functions.labels import recency_status, reputation_tier, value_seg
 from ovenbird.functions.ratings import rating_tenths
 from ovenbird.operators.joins import join_dimension
 from ovenbird.operators.ranking import global_rank, rank_within, share_of_total, top_n_per_group
+from ovenbird.session import checkpointed
 
 
 def gold_dim_customers(customers: DataFrame) -> DataFrame:
@@ -156,6 +157,9 @@ def gold_product_performance(fact: DataFrame) -> DataFrame:
         F.count_distinct("franchise_id").alias("franchises_selling"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
+    # One row per product: stored once, so the share and the rank below read
+    # this small table instead of recomputing the fact.
+    products = checkpointed(products)
     products = share_of_total(products, "total_revenue", "pct_of_total_revenue")
     ranked = global_rank(products, "total_revenue", "revenue_rank")
     return ranked.select("product", "total_orders", "total_units_sold", "total_revenue",

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.plans import gold, silver
+from ovenbird.session import checkpointed
 from ovenbird.sources.bronze import read_source
 
 SILVER_MODELS = ("silver_customers", "silver_franchises", "silver_suppliers",
@@ -49,8 +50,10 @@ def gold_layer(silver_rel: dict[str, DataFrame], as_of: dt.date | None = REPORTI
     to build the three fact marts from it instead of recomputing the join."""
     s = silver_rel
     if fact is None:
-        fact = gold.gold_fact_sales(s["silver_transactions"], s["silver_customers"],
-                                    s["silver_franchises"])
+        # Three marts and the checks read the fact: store it once (as the
+        # refresh does) instead of recomputing its joins for each reader.
+        fact = checkpointed(gold.gold_fact_sales(s["silver_transactions"], s["silver_customers"],
+                                                 s["silver_franchises"]))
     return {
         "gold_dim_customers": gold.gold_dim_customers(s["silver_customers"]),
         "gold_dim_suppliers": gold.gold_dim_suppliers(s["silver_suppliers"]),

@@ -9,7 +9,7 @@ aggregate joined back on the group key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbird.functions.arithmetic import ratio, round_ratio
@@ -130,10 +130,12 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
     """How often each extracted rating occurs, ratingless reviews included,
     with its share of all reviews."""
     counts = reviews.groupBy("star_rating").agg(F.count(F.lit(1)).alias("reviews"))
-    total = reviews.count()
+    # A rating is 0-5 with one decimal, so there are at most 61 groups: the
+    # grand total is a window over that bounded table.
+    total = F.sum("reviews").over(Window.partitionBy())
     return counts.select(
         "star_rating", sentiment_bucket(F.col("star_rating")).alias("sentiment_bucket"), "reviews",
-        round_ratio(F.col("reviews") * F.lit(100), F.lit(total)).alias("share"))
+        round_ratio(F.col("reviews") * F.lit(100), total).alias("share"))
 
 
 def purchase_cohorts(fact: DataFrame) -> DataFrame:

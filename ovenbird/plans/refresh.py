@@ -10,6 +10,7 @@ fact marts are built from the stored copy, which also cuts their lineage.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,32 +51,43 @@ def silver_refresh(spark: SparkSession, location: str, target: str = "prod",
 
 
 def write_gold(spark: SparkSession, location: str, as_of: dt.date | None = REPORTING_DATE,
-               target: str = "prod", schema: str = DEFAULT_SCHEMA) -> dict[str, DataFrame]:
-    """Replace the eight gold tables in full; returns the stored tables."""
+               target: str = "prod", schema: str = DEFAULT_SCHEMA,
+               parallelism: int = 4) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Replace the eight gold tables in full.
+
+    Independent tables are written concurrently (Spark runs jobs from
+    several driver threads side by side): first the dimensions, the fact and
+    the review scorecard, then the three fact marts, which read the stored
+    fact.  Returns the stored tables and the rows written to each.
+    """
     ns = namespace_for("gold", target, schema)
     s = silver_layer(spark, location)
+    first_wave = {
+        "gold_dim_customers": gold.gold_dim_customers(s["silver_customers"]),
+        "gold_dim_suppliers": gold.gold_dim_suppliers(s["silver_suppliers"]),
+        "gold_dim_franchises": gold.gold_dim_franchises(s["silver_franchises"], s["silver_suppliers"]),
+        "gold_fact_sales": gold.gold_fact_sales(s["silver_transactions"], s["silver_customers"],
+                                                s["silver_franchises"]),
+        "gold_review_sentiment": gold.gold_review_sentiment(s["silver_customer_reviews"],
+                                                            s["silver_franchises"]),
+    }
     stored: dict[str, DataFrame] = {}
-    stored["gold_dim_customers"] = publish_table(gold.gold_dim_customers(s["silver_customers"]),
-                                                 ns, "gold_dim_customers")
-    stored["gold_dim_suppliers"] = publish_table(gold.gold_dim_suppliers(s["silver_suppliers"]),
-                                                 ns, "gold_dim_suppliers")
-    stored["gold_dim_franchises"] = publish_table(
-        gold.gold_dim_franchises(s["silver_franchises"], s["silver_suppliers"]),
-        ns, "gold_dim_franchises")
-    fact = publish_table(
-        gold.gold_fact_sales(s["silver_transactions"], s["silver_customers"],
-                             s["silver_franchises"]), ns, "gold_fact_sales")
-    stored["gold_fact_sales"] = fact
-    stored["gold_franchise_performance"] = publish_table(
-        gold.gold_franchise_performance(fact), ns, "gold_franchise_performance")
-    stored["gold_customer_ltv"] = publish_table(gold.gold_customer_ltv(fact, as_of), ns,
-                                                "gold_customer_ltv")
-    stored["gold_product_performance"] = publish_table(gold.gold_product_performance(fact), ns,
-                                                       "gold_product_performance")
-    stored["gold_review_sentiment"] = publish_table(
-        gold.gold_review_sentiment(s["silver_customer_reviews"], s["silver_franchises"]),
-        ns, "gold_review_sentiment")
-    return stored
+    counts: dict[str, int] = {}
+
+    def run_wave(models: dict[str, DataFrame]) -> None:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = {name: pool.submit(publish_table, df, ns, name) for name, df in models.items()}
+            for name, future in futures.items():
+                stored[name], counts[name] = future.result()
+
+    run_wave(first_wave)
+    fact = stored["gold_fact_sales"]
+    run_wave({
+        "gold_franchise_performance": gold.gold_franchise_performance(fact),
+        "gold_customer_ltv": gold.gold_customer_ltv(fact, as_of),
+        "gold_product_performance": gold.gold_product_performance(fact),
+    })
+    return stored, counts
 
 
 def gold_refresh_with_report(spark: SparkSession, location: str,
@@ -84,10 +96,10 @@ def gold_refresh_with_report(spark: SparkSession, location: str,
     """Write gold, then run the twenty gold checks on the written tables.
     Returns the row counts and the collected check rows; a failing gold
     check does not undo the writes."""
-    stored = write_gold(spark, location, as_of, target, schema)
-    counts = [(name, stored[name].count()) for name in GOLD_MODELS]
+    stored, counts = write_gold(spark, location, as_of, target, schema)
     report = gold_quality_report(stored).collect()
-    return spark.createDataFrame(counts, ROW_COUNT_SCHEMA), report
+    rows = [(name, counts[name]) for name in GOLD_MODELS]
+    return spark.createDataFrame(rows, ROW_COUNT_SCHEMA), report
 
 
 def gold_refresh(spark: SparkSession, location: str, as_of: dt.date | None = REPORTING_DATE,

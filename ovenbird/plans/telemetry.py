@@ -215,7 +215,7 @@ def _contains_any(text: Column, markers: Sequence[str]) -> Column:
 
 def _first_line(tail: Column, cond) -> Column:
     """Message of the lowest-numbered tail line satisfying ``cond``."""
-    return F.element_at(F.filter(tail, lambda x: cond(x["message"])), 1)["message"]
+    return F.try_element_at(F.filter(tail, lambda x: cond(x["message"])), F.lit(1))["message"]
 
 
 def named_model(line: Column, names: Sequence[str] = MODEL_NAMES) -> Column:

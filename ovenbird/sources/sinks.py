@@ -8,7 +8,8 @@ trial build writes to ``<schema>_<layer>`` so production stays untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ovenbird.session import state_dir
@@ -41,20 +42,23 @@ def table_location(spark: SparkSession, namespace: str, name: str) -> str:
     return f"{table_root(spark)}/{namespace}.db/{name}"
 
 
-def publish_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
+def publish_table(df: DataFrame, namespace: str, name: str) -> tuple[DataFrame, int]:
     """Replace a table in full and register it as ``namespace.name``.
 
     The rows are written as Parquet to the table's folder in the warehouse and
     the catalog entry points there, so a re-run overwrites the same files and
-    a new session can re-register them.  Returns the stored table.
+    a new session can re-register them.  The rows written are counted by an
+    observed metric of the write itself, not by a second scan.  Returns the
+    stored table and its row count.
     """
     spark = df.sparkSession
     path = table_location(spark, namespace, name)
-    df.write.mode("overwrite").parquet(path)
+    written = Observation(f"rows_{namespace}_{name}")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE `{namespace}`.`{name}`")
-    return spark.table(f"`{namespace}`.`{name}`")
+    return spark.table(f"`{namespace}`.`{name}`"), int(written.get["rows"])
 
 
 def write_quarantine(df: DataFrame, name: str, source: str) -> DataFrame:
