@@ -7,16 +7,17 @@
 * Failure type: learn the error type of a failed task from its log tail,
   using the types diagnosed on past repair changes as labels.
 
-Both are hashed bag-of-words (unigrams and bigrams) with TF-IDF weights and a
-multinomial logistic regression: every stage is a distributed Spark ML
-transformer or estimator, so training and scoring scale with the data.
+Both are hashed bag-of-words (unigrams and bigrams); sentiment uses
+multinomial naive Bayes (one aggregation pass), failure types a multinomial
+logistic regression.  Every stage is a distributed Spark ML transformer or
+estimator, so training and scoring scale with the data.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer,
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -37,19 +38,16 @@ def review_features_text(text: Column) -> Column:
     return F.lower(F.regexp_replace(no_rating, "[0-9]", " "))
 
 
-def _text_pipeline(label_col: str, num_features: int, reg: float) -> Pipeline:
+def _text_pipeline(label_col: str, num_features: int, classifier, binary: bool = False) -> Pipeline:
+    """Tokens and bigrams hashed into term counts, then ``classifier``."""
     tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}_'`]+",
                             toLowercase=False, minTokenLength=1)
     bigrams = NGram(n=2, inputCol="_tokens", outputCol="_bigrams")
-    tf1 = HashingTF(inputCol="_tokens", outputCol="_tf1", numFeatures=num_features)
-    tf2 = HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=num_features)
-    idf1 = IDF(inputCol="_tf1", outputCol="_idf1", minDocFreq=2)
-    idf2 = IDF(inputCol="_tf2", outputCol="_idf2", minDocFreq=2)
-    features = VectorAssembler(inputCols=["_idf1", "_idf2"], outputCol="_features")
+    tf1 = HashingTF(inputCol="_tokens", outputCol="_tf1", numFeatures=num_features, binary=binary)
+    tf2 = HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=num_features, binary=binary)
+    features = VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_features")
     indexer = StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                            regParam=reg, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[tokens, bigrams, tf1, tf2, idf1, idf2, features, indexer, lr])
+    return Pipeline(stages=[tokens, bigrams, tf1, tf2, features, indexer, classifier])
 
 
 def _predictions(model: PipelineModel, df: DataFrame, out_col: str) -> DataFrame:
@@ -69,8 +67,12 @@ def sentiment_training_rows(reviews: DataFrame) -> DataFrame:
 
 
 def fit_sentiment_model(training: DataFrame, num_features: int = 1 << 16,
-                        reg: float = 0.02) -> PipelineModel:
-    return _text_pipeline("sentiment_bucket", num_features, reg).fit(training)
+                        smoothing: float = 1.0) -> PipelineModel:
+    """Multinomial naive Bayes: training is one aggregation of term counts
+    per class, a single pass over the rated reviews."""
+    bayes = NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial",
+                       smoothing=smoothing)
+    return _text_pipeline("sentiment_bucket", num_features, bayes).fit(training)
 
 
 def predict_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
@@ -120,9 +122,15 @@ def failure_training_rows(texts: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_attempt_texts(texts).join(run_labels(changes), list(RUN_KEYS))
 
 
-def fit_failure_model(training: DataFrame, num_features: int = 1 << 16,
-                      reg: float = 0.01) -> PipelineModel:
-    return _text_pipeline("error_type", num_features, reg).fit(training)
+def fit_failure_model(training: DataFrame, num_features: int = 1 << 14,
+                      reg: float = 0.01, max_iter: int = 50) -> PipelineModel:
+    """Multinomial logistic regression on term presence.  Logs repeat the
+    same boilerplate many times, so a term's presence, not its frequency,
+    separates the error types; the labelled runs are few, and a
+    discriminative model uses them better than naive Bayes."""
+    lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
+                            regParam=reg, elasticNetParam=0.0, maxIter=max_iter)
+    return _text_pipeline("error_type", num_features, lr, binary=True).fit(training)
 
 
 def failure_type_model(lines: DataFrame, changes: DataFrame, n: int = 300) -> DataFrame:
