@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,7 +112,3 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def source_exists(location: str, name: str) -> bool:
-    """Whether a local raw table exists (used by command-line helpers only)."""
-    return os.path.exists(table_path(location, name))

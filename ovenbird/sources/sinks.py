@@ -61,6 +61,16 @@ def publish_table(df: DataFrame, namespace: str, name: str) -> tuple[DataFrame,
     return spark.table(f"`{namespace}`.`{name}`"), int(written.get["rows"])
 
 
+def read_model(spark: SparkSession, name: str, layer: str, target: str = "prod",
+               schema: str = "analytics") -> DataFrame:
+    """A model built earlier: a stored table of the target's namespace, or a
+    published session view when the layer is not stored."""
+    qualified = f"`{namespace_for(layer, target, schema)}`.`{name}`"
+    if spark.catalog.tableExists(f"{namespace_for(layer, target, schema)}.{name}"):
+        return spark.table(qualified)
+    return spark.table(name)
+
+
 def write_quarantine(df: DataFrame, name: str, source: str) -> DataFrame:
     """Write refused rows to a quarantine table in the shared folder and
     return it as stored.  One folder per job and input location."""

@@ -96,3 +96,11 @@ def test_table_profile_counts(spark, sf001):
 
 def test_no_card_number_leaks(spark, sf001):
     assert jobs.card_exposure_audit(spark, sf001).count() == 0
+
+
+def test_closed_gate_writes_no_gold(spark, sf001):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    rows = refresh.gated_refresh(spark, sf001, target="ci", schema="closed").collect()
+    assert {r["layer"] for r in rows} == {"silver"}
+    after = {d.name for d in spark.catalog.listDatabases()}
+    assert "closed_gold" not in after and after - before <= {"closed_silver"}
