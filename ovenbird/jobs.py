@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ovenbird.plans import gold, identity, learning, marts, quality, refresh, silver, telemetry
 from ovenbird.plans.layers import REPORTING_DATE, fact_sales, gold_layer, silver_layer
 from ovenbird.session import state_dir
-from ovenbird.sources.bronze import profile_tables, read_source, schema_report
+from ovenbird.sources.bronze import profile_tables, read_source, schema_report, table_path
 from ovenbird.sources.schemas import DECLARED
 from ovenbird.sources.sinks import insert_if_absent, write_quarantine
 from ovenbird.streaming import incremental
@@ -247,7 +247,8 @@ def card_exposure_audit(spark: SparkSession, location: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, location: str) -> DataFrame:
     """Column types, row counts and NULL counts of the raw tables."""
-    return profile_tables({name: _raw(spark, location, name) for name in DECLARED})
+    return profile_tables({name: spark.read.parquet(table_path(location, name))
+                           for name in DECLARED})
 
 
 def bronze_schema_validation(spark: SparkSession, location: str) -> DataFrame:

@@ -48,7 +48,12 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ovenbird"
         spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session has no local context; the server's own
+        # checkpoint setting applies.
+        return root.rstrip("/")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
