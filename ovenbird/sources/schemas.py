@@ -1,7 +1,7 @@
 """Declared schemas of the raw (bronze) tables.
 
 Each source system lands one table.  The declared column list and types are
-the contract the cleaning jobs are written against; a refresh validates them
+the schema the cleaning jobs are written against; a refresh validates them
 before it reads any rows (see ``sources.bronze.validate_sources``).
 """
 
