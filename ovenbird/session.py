@@ -14,6 +14,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast only what is measured: no plan-time broadcast from file-size
+    # estimates; AQE broadcasts a join side whose materialised shuffle output
+    # is under 32 MB, and dimensions are broadcast after a bounded row count
+    # (``operators.joins.join_dimension``).
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
