@@ -28,13 +28,12 @@ from ovenbird.operators.tails import ATTEMPT_KEYS, tail_lines
 
 SENTIMENT_CLASSES = ("Positive", "Neutral", "Negative")
 ERROR_TYPES = ("missing_column", "compile_error", "data_quality", "unknown")
-# The whole rating as written ("4.5 / 5"), to be cut from review text.
-RATING_TEXT_PATTERN = r"[0-5](?:[.][0-9])? */ *5"
 
 
 def review_features_text(text: Column) -> Column:
     """Review text with every rating-like substring and every digit removed."""
-    no_rating = F.regexp_replace(text, RATING_TEXT_PATTERN, " ")
+    # Every match of the rating rule is cut whole ("4.5 / 5"), then all digits.
+    no_rating = F.regexp_replace(text, RATING_PATTERN, " ")
     return F.lower(F.regexp_replace(no_rating, "[0-9]", " "))
 
 
