@@ -90,3 +90,28 @@ def test_checks_null_and_empty_semantics(spark):
     assert got[("child", "relationships")] == (1, "fail")
     assert got[("labels", "accepted_values")] == (1, "fail")
     assert all(got[("empty", k)] == (0, "pass") for k in ("unique", "not_null", "relationships"))
+
+
+def test_identity_clusters_match_union_find(spark):
+    from conftest import data
+    from ovenbird import jobs
+
+    for folder in ("sf0.01", "odd"):
+        location = data(folder)
+        customers = jobs.silver_customers(spark, location).select(
+            "customer_id", "email_address", "phone_number").collect()
+        nodes = [r["customer_id"] for r in customers]
+        edges = []
+        for key in ("email_address", "phone_number"):
+            first = {}
+            for r in customers:
+                v = r[key]
+                if v:
+                    edges.append((r["customer_id"], first.setdefault(v, r["customer_id"])))
+        want = union_find(nodes, edges)
+        sizes = {}
+        for n in nodes:
+            sizes[want[n]] = sizes.get(want[n], 0) + 1
+        got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"])
+               for r in jobs.customer_identity_clusters(spark, location).collect()}
+        assert got == {n: (want[n], sizes[want[n]]) for n in nodes}
