@@ -170,8 +170,10 @@ def supplier_revenue(fact: DataFrame, franchise_dim: DataFrame) -> DataFrame:
     dim = franchise_dim.select(F.col("franchise_id").alias("_fid"), *SUPPLIER_KEYS)
     joined = join_dimension(fact.select("franchise_id", "transaction_id", "total_price", "quantity"),
                             dim, F.col("franchise_id") == F.col("_fid"))
+    # Franchises are the fact's: a sale at a franchise missing from the
+    # dimension still flows through that franchise (into the NULL group).
     return joined.groupBy(*SUPPLIER_KEYS).agg(
-        F.count_distinct("_fid").alias("franchises"),
+        F.count_distinct("franchise_id").alias("franchises"),
         F.sum("total_price").alias("revenue"),
         F.count_distinct("transaction_id").alias("orders"),
         F.sum("quantity").alias("units"),

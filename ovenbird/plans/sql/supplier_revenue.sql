@@ -1,6 +1,6 @@
 -- supplier_revenue
 SELECT d.supplier_id, d.supplier_name, d.primary_ingredient, d.supplier_is_approved,
-       count(DISTINCT d.franchise_id) AS franchises,
+       count(DISTINCT f.franchise_id) AS franchises,
        CAST(sum(f.total_price) AS BIGINT) AS revenue,
        count(DISTINCT f.transaction_id) AS orders,
        CAST(sum(f.quantity) AS BIGINT) AS units

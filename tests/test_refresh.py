@@ -104,3 +104,11 @@ def test_closed_gate_writes_no_gold(spark, sf001):
     assert {r["layer"] for r in rows} == {"silver"}
     after = {d.name for d in spark.catalog.listDatabases()}
     assert "closed_gold" not in after and after - before <= {"closed_silver"}
+
+
+def test_silver_refresh_publishes_views(spark, sf001):
+    rows = jobs.silver_refresh(spark, sf001).collect()
+    assert len(rows) == 16
+    for name in ("silver_customers", "silver_franchises", "silver_suppliers",
+                 "silver_transactions", "silver_customer_reviews"):
+        assert spark.table(name).count() == getattr(jobs, name)(spark, sf001).count()
