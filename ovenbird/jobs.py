@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.plans import gold, identity, learning, marts, quality, refresh, silver, telemetry
-from ovenbird.plans.layers import REPORTING_DATE, fact_sales, gold_layer, silver_layer
+from ovenbird.plans.layers import (REPORTING_DATE, fact_sales, franchise_sales, gold_layer,
+                                   silver_layer)
 from ovenbird.session import state_dir
 from ovenbird.sources.bronze import profile_tables, read_source, schema_report, table_path
 from ovenbird.sources.schemas import DECLARED
@@ -97,17 +98,18 @@ def gold_fact_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def gold_franchise_performance(spark: SparkSession, location: str) -> DataFrame:
     """Monthly franchise scorecard."""
-    return gold.gold_franchise_performance(fact_sales(spark, location))
+    return gold.gold_franchise_performance(franchise_sales(spark, location))
 
 
 def gold_customer_ltv(spark: SparkSession, location: str) -> DataFrame:
     """Customer lifetime value, recency and segment (as of the reporting date)."""
-    return gold.gold_customer_ltv(fact_sales(spark, location), REPORTING_DATE)
+    return gold.customer_ltv_from_sales(franchise_sales(spark, location),
+                                        silver_customers(spark, location), REPORTING_DATE)
 
 
 def gold_product_performance(spark: SparkSession, location: str) -> DataFrame:
     """Chain-wide product revenue mix and rank."""
-    return gold.gold_product_performance(fact_sales(spark, location))
+    return gold.gold_product_performance(franchise_sales(spark, location))
 
 
 def gold_review_sentiment(spark: SparkSession, location: str) -> DataFrame:
@@ -120,12 +122,12 @@ def gold_review_sentiment(spark: SparkSession, location: str) -> DataFrame:
 
 def country_month_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Monthly revenue, orders and customers per franchise country."""
-    return marts.country_month_revenue(fact_sales(spark, location))
+    return marts.country_month_revenue(franchise_sales(spark, location))
 
 
 def payment_method_mix(spark: SparkSession, location: str) -> DataFrame:
     """Monthly revenue share of each payment method."""
-    return marts.payment_method_mix(fact_sales(spark, location))
+    return marts.payment_method_mix(franchise_sales(spark, location))
 
 
 def price_mismatch_by_franchise(spark: SparkSession, location: str) -> DataFrame:
@@ -140,7 +142,7 @@ def customer_segment_matrix(spark: SparkSession, location: str) -> DataFrame:
 
 def franchise_top3_products(spark: SparkSession, location: str) -> DataFrame:
     """Three best-selling products per franchise and month."""
-    return marts.franchise_top_products(fact_sales(spark, location), 3)
+    return marts.franchise_top_products(franchise_sales(spark, location), 3)
 
 
 def top_customers_by_country(spark: SparkSession, location: str) -> DataFrame:
@@ -171,22 +173,22 @@ def rating_distribution(spark: SparkSession, location: str) -> DataFrame:
 
 def purchase_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Monthly purchase cohorts and their retention."""
-    return marts.purchase_cohorts(fact_sales(spark, location))
+    return marts.purchase_cohorts(franchise_sales(spark, location))
 
 
 def supplier_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Revenue through each main supplier's franchises."""
-    return marts.supplier_revenue(fact_sales(spark, location), gold_dim_franchises(spark, location))
+    return marts.supplier_revenue(franchise_sales(spark, location), gold_dim_franchises(spark, location))
 
 
 def approx_franchise_month_customers(spark: SparkSession, location: str) -> DataFrame:
     """Monthly franchise revenue with estimated distinct customers."""
-    return marts.approx_franchise_month_customers(fact_sales(spark, location))
+    return marts.approx_franchise_month_customers(franchise_sales(spark, location))
 
 
 def approx_product_reach(spark: SparkSession, location: str) -> DataFrame:
     """Product revenue with estimated distinct customers and franchises."""
-    return marts.approx_product_reach(fact_sales(spark, location))
+    return marts.approx_product_reach(franchise_sales(spark, location))
 
 
 def review_sentiment_model(spark: SparkSession, location: str) -> DataFrame:

@@ -58,6 +58,25 @@ FACT_COLUMNS = (
 )
 
 
+CUSTOMER_ATTRIBUTES = ("customer_name", "customer_country")
+SALES_COLUMNS = tuple(c for c in FACT_COLUMNS if c not in CUSTOMER_ATTRIBUTES)
+
+
+def franchise_sales(transactions: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Till lines with franchise attributes: the fact without its customer
+    attributes.
+
+    Customers are unique per ID, so joining them never adds or removes a
+    row.  Marts that use no customer attribute read these lines and skip the
+    customer join, which at scale is a full shuffle of the till lines.
+    """
+    f = franchises.select(F.col("franchise_id").alias("_fid"), "franchise_name",
+                          F.col("city").alias("franchise_city"),
+                          F.col("country").alias("franchise_country"))
+    t = transactions.drop("card_number_masked")
+    return join_dimension(t, f, F.col("franchise_id") == F.col("_fid")).select(*SALES_COLUMNS)
+
+
 def gold_fact_sales(transactions: DataFrame, customers: DataFrame,
                     franchises: DataFrame) -> DataFrame:
     """Line-item fact with customer and franchise attributes.
@@ -69,12 +88,8 @@ def gold_fact_sales(transactions: DataFrame, customers: DataFrame,
     c = customers.select(F.col("customer_id").alias("_cid"),
                          F.col("full_name").alias("customer_name"),
                          F.col("country").alias("customer_country"))
-    f = franchises.select(F.col("franchise_id").alias("_fid"), "franchise_name",
-                          F.col("city").alias("franchise_city"),
-                          F.col("country").alias("franchise_country"))
-    t = transactions.drop("card_number_masked")
-    fact = t.join(c, t["customer_id"] == c["_cid"], "left")
-    fact = join_dimension(fact, f, F.col("franchise_id") == F.col("_fid"))
+    sales = franchise_sales(transactions, franchises)
+    fact = sales.join(c, sales["customer_id"] == c["_cid"], "left")
     return fact.select(*FACT_COLUMNS)
 
 
@@ -121,21 +136,18 @@ def gold_franchise_performance(fact: DataFrame) -> DataFrame:
                          "revenue_rank_in_month")
 
 
-def gold_customer_ltv(fact: DataFrame, as_of: dt.date | None = None,
-                      recency_cuts: tuple[int, int] = (30, 90),
-                      value_cuts: tuple[float, float] = (200, 75)) -> DataFrame:
-    """Lifetime value per customer who bought, with recency and segment.
-
-    ``as_of`` defaults to today.  A repeated transaction counts once as an
-    order and every time as value.
-    """
-    as_of_col = F.current_date() if as_of is None else F.lit(as_of)
-    ltv = fact.groupBy("customer_id", "customer_name", "customer_country").agg(
+def _customer_totals(lines: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.groupBy(*keys).agg(
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"),
         F.count_distinct("transaction_id").alias("total_orders"),
         F.sum("total_price").alias("lifetime_value"),
     )
+
+
+def _with_ltv_labels(ltv: DataFrame, as_of: dt.date | None, recency_cuts: tuple[int, int],
+                     value_cuts: tuple[float, float]) -> DataFrame:
+    as_of_col = F.current_date() if as_of is None else F.lit(as_of)
     days = F.datediff(as_of_col, F.col("last_purchase_date"))
     return ltv.select(
         "customer_id", "customer_name", "customer_country", "first_purchase_date",
@@ -147,6 +159,37 @@ def gold_customer_ltv(fact: DataFrame, as_of: dt.date | None = None,
     )
 
 
+def gold_customer_ltv(fact: DataFrame, as_of: dt.date | None = None,
+                      recency_cuts: tuple[int, int] = (30, 90),
+                      value_cuts: tuple[float, float] = (200, 75)) -> DataFrame:
+    """Lifetime value per customer who bought, with recency and segment.
+
+    ``as_of`` defaults to today.  A repeated transaction counts once as an
+    order and every time as value.
+    """
+    ltv = _customer_totals(fact, ["customer_id", "customer_name", "customer_country"])
+    return _with_ltv_labels(ltv, as_of, recency_cuts, value_cuts)
+
+
+def customer_ltv_from_sales(sales: DataFrame, customers: DataFrame,
+                            as_of: dt.date | None = None,
+                            recency_cuts: tuple[int, int] = (30, 90),
+                            value_cuts: tuple[float, float] = (200, 75)) -> DataFrame:
+    """``gold_customer_ltv`` computed by aggregating first.
+
+    Till lines (``franchise_sales``) are reduced to one row per customer —
+    partial aggregation absorbs even a customer with a third of all lines —
+    and only then joined to the customer dimension for name and country.
+    Customers are unique per ID, so the result equals grouping the fact.
+    """
+    totals = _customer_totals(sales, ["customer_id"])
+    c = customers.select(F.col("customer_id").alias("_cid"),
+                         F.col("full_name").alias("customer_name"),
+                         F.col("country").alias("customer_country"))
+    ltv = totals.join(c, totals["customer_id"] == c["_cid"], "left").drop("_cid")
+    return _with_ltv_labels(ltv, as_of, recency_cuts, value_cuts)
+
+
 def gold_product_performance(fact: DataFrame) -> DataFrame:
     """Chain-wide product revenue mix, share of total and revenue rank."""
     products = fact.groupBy("product").agg(

@@ -44,6 +44,15 @@ def fact_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def franchise_sales(spark: SparkSession, location: str) -> DataFrame:
+    """The fact's rows and columns minus the customer attributes, without
+    the customer join (see ``gold.franchise_sales``)."""
+    return gold.franchise_sales(
+        silver.silver_transactions(read_source(spark, location, "sales_transactions")),
+        silver.silver_franchises(read_source(spark, location, "sales_franchises")),
+    )
+
+
 def gold_layer(silver_rel: dict[str, DataFrame], as_of: dt.date | None = REPORTING_DATE,
                fact: DataFrame | None = None) -> dict[str, DataFrame]:
     """The eight gold tables over silver relations.  Pass a stored ``fact``
