@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenbird.plans import gold, identity, learning, marts, quality, refresh, silver, telemetry
+from ovenbird.plans import (gold, identity, learning, lineage, marts, quality, refresh, silver,
+                            telemetry)
 from ovenbird.plans.layers import (REPORTING_DATE, fact_sales, franchise_sales, gold_layer,
                                    silver_layer)
 from ovenbird.session import state_dir
@@ -365,10 +366,9 @@ def failure_type_model(spark: SparkSession, location: str) -> DataFrame:
 def missing_column_context(spark: SparkSession, location: str) -> DataFrame:
     """Upstream relations of each missing-column failure and whether they hold
     the missing column."""
-    from ovenbird.plans.lineage import missing_column_context as context
-
-    return context(classify_failures(spark, location), silver_layer(spark, location),
-                   {name: _raw(spark, location, name) for name in refresh.SILVER_SOURCES})
+    return lineage.missing_column_context(
+        classify_failures(spark, location), silver_layer(spark, location),
+        {name: _raw(spark, location, name) for name in refresh.SILVER_SOURCES})
 
 
 # -------------------------------------------------------------- streaming
