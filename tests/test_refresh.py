@@ -112,3 +112,19 @@ def test_silver_refresh_publishes_views(spark, sf001):
     for name in ("silver_customers", "silver_franchises", "silver_suppliers",
                  "silver_transactions", "silver_customer_reviews"):
         assert spark.table(name).count() == getattr(jobs, name)(spark, sf001).count()
+
+
+def test_namespaces_and_model_reader(spark, sf001):
+    from ovenbird.sources.sinks import namespace_for, read_model
+
+    assert namespace_for("gold", "ci", "s") == "s_gold"
+    assert namespace_for("silver", "ci", "s") == "s_silver"
+    assert namespace_for("gold", "dev", "s") == "gold"
+    assert namespace_for("gold", "prod", "s") == "gold"
+    assert namespace_for(None, "ci", "s") == "s"
+    refresh.write_gold(spark, sf001, target="ci", schema="reader")
+    stored = read_model(spark, "gold_product_performance", "gold", "ci", "reader")
+    assert stored.count() == jobs.gold_product_performance(spark, sf001).count()
+    jobs.silver_refresh(spark, sf001)
+    view = read_model(spark, "silver_suppliers", "silver", "prod")
+    assert view.count() == jobs.silver_suppliers(spark, sf001).count()
