@@ -7,6 +7,10 @@ round is two aggregates and two joins.  At the end every node points at the
 smallest node of its component.  Each round is checkpointed to the shared
 folder so lineage stays short and a lost executor recomputes one round, not
 the whole loop.
+
+The smallest neighbours are checkpointed before they are joined back: the join
+then shuffles both sides itself, and adaptive execution can split a node that
+very many edges share.
 """
 
 from __future__ import annotations
@@ -17,6 +21,12 @@ from pyspark.sql import functions as F
 from ovenbird.session import checkpointed
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` dealt evenly, so nothing downstream relies on how its
+    keys were partitioned."""
+    return checkpointed(df.hint("rebalance"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -33,37 +43,36 @@ def large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of a node to the node's
     smallest neighbour (itself included)."""
     both = _both_ways(edges)
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    mins = spread(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     out = both.where(F.col("v") > F.col("u")).join(mins, "u") \
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _normalise(out)
 
 
 def small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    both = _both_ways(edges).where(F.col("v") < F.col("u"))
-    mins = both.groupBy("u").agg(F.min("v").alias("m"))
-    out = both.join(mins, "u").select(F.col("v").alias("a"), F.col("m").alias("b")) \
-        .unionByName(mins.select(F.col("u").alias("a"), F.col("m").alias("b")))
+    """Connect a node and its smaller neighbours to the smallest of them.
+    ``edges`` are (larger, smaller) pairs."""
+    mins = spread(edges.groupBy("a").agg(F.min("b").alias("m")))
+    out = edges.join(mins, "a").select(F.col("b").alias("a"), F.col("m").alias("b")) \
+        .unionByName(mins.select("a", F.col("m").alias("b")))
     return _normalise(out)
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.exceptAll(y).limit(1).count() == 0 and y.exceptAll(x).limit(1).count() == 0
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free checksum of distinct edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: ``node, component`` where
     ``component`` is the component's smallest node.  ``edges`` has columns
-    ``a`` and ``b`` (undirected, comparable keys)."""
-    current = checkpointed(_normalise(edges))
-    for _ in range(max_rounds):
-        nxt = checkpointed(small_star(large_star(current)))
-        if _same(current, nxt):
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ``a`` and ``b`` (undirected, comparable keys).  Rounds go on until one
+    changes nothing."""
+    current = spread(_normalise(edges))
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = spread(small_star(spread(large_star(current))))
+        before, now = now, _fingerprint(current)
     # Converged: every edge joins a node to its component's smallest node.
     stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
@@ -72,9 +81,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def star_edges(df: DataFrame, node: str, key: str) -> DataFrame:
     """Edges linking every node sharing a non-empty ``key`` to the group's
-    smallest node: one edge per member, never all pairs."""
+    smallest node: one edge per member, never all pairs.  A key that very many
+    nodes share is split between tasks."""
     members = df.where(F.col(key).isNotNull() & (F.col(key) != "")) \
         .select(F.col(node).alias("_n"), F.col(key).alias("_k"))
-    hubs = members.groupBy("_k").agg(F.min("_n").alias("_hub"))
+    hubs = members.groupBy("_k").agg(F.min("_n").alias("_hub"), F.max("_n").alias("_last"))
+    hubs = spread(hubs.where(F.col("_hub") != F.col("_last")).select("_k", "_hub"))
     return (members.join(hubs, "_k").where(F.col("_n") != F.col("_hub"))
             .select(F.col("_n").alias("a"), F.col("_hub").alias("b")))
