@@ -14,8 +14,11 @@ from ovenbird.llm.common import read_table
 from ovenbird.llm.fingerprints import near_duplicates
 from ovenbird.llm.id_files import read_id_files, write_id_files
 from ovenbird.llm.mixing import mix_sources
+from ovenbird.llm.neighbours import nearest
 from ovenbird.llm.packing import pack
+from ovenbird.llm.passages import remove_repeats
 from ovenbird.llm.pseudonyms import pseudonymise
+from ovenbird.llm.repetition import quality_rules
 from ovenbird.llm.tokens import tokenizer_file
 from ovenbird.llm.toxicity import TOXIC_FROM, fit, held_out, toxicity_scores
 
@@ -76,3 +79,20 @@ def pseudonym_key(spark: SparkSession) -> str:
 def personal_data_pseudonyms(spark: SparkSession, location: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
     return pseudonymise(read_table(spark, location, "documents"), pseudonym_key(spark))
+
+
+def repetition_rules(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's repetition measures, and whether it is kept."""
+    return quality_rules(read_table(spark, location, "documents"))
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Documents without the passages that a smaller document has already: how
+    many words went, and a digest of those kept."""
+    return remove_repeats(read_table(spark, location, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return nearest(read_table(spark, location, "embeddings"), F.col("vec_id") % 50 == 0, n=5)
