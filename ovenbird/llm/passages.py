@@ -31,7 +31,7 @@ WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 # Bytes of text for each part that hashes are dealt to.
-PART_BYTES = 64_000_000
+PART_BYTES = 24_000_000
 NO_ID = np.iinfo(np.int64).max
 
 BLOCKS = "block long, doc_ids array<bigint>, texts array<string>"
