@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.plans import (gold, identity, learning, lineage, marts, quality, refresh, silver,
                             telemetry)
-from ovenbird.plans.layers import (REPORTING_DATE, fact_sales, franchise_sales, gold_layer,
-                                   silver_layer)
+from ovenbird.plans.layers import REPORTING_DATE, Models, franchise_sales, silver_layer
 from ovenbird.session import state_dir
-from ovenbird.sources.bronze import profile_tables, read_source, schema_report, table_path
+from ovenbird.sources.bronze import profile_tables, read_source, schema_report, table_path, validate_sources
 from ovenbird.sources.schemas import DECLARED
-from ovenbird.sources.sinks import insert_if_absent, write_quarantine
+from ovenbird.sources.sinks import insert_if_absent, namespace_for, write_quarantine
 from ovenbird.streaming import incremental
 
 
@@ -76,47 +75,51 @@ def transaction_preview(spark: SparkSession, location: str) -> DataFrame:
 
 # ------------------------------------------------------------------- gold
 
+def _gold_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Replace one gold table in full and return it as stored."""
+    models = Models(spark, location)
+    models.publish(name, namespace_for("gold"))
+    return models[name]
+
+
 def gold_dim_customers(spark: SparkSession, location: str) -> DataFrame:
-    """Customer dimension."""
-    return gold.gold_dim_customers(silver_customers(spark, location))
+    """Customer dimension, stored as a table."""
+    return _gold_table(spark, location, "gold_dim_customers")
 
 
 def gold_dim_suppliers(spark: SparkSession, location: str) -> DataFrame:
-    """Supplier dimension."""
-    return gold.gold_dim_suppliers(silver_suppliers(spark, location))
+    """Supplier dimension, stored as a table."""
+    return _gold_table(spark, location, "gold_dim_suppliers")
 
 
 def gold_dim_franchises(spark: SparkSession, location: str) -> DataFrame:
-    """Franchise dimension with its main supplier."""
-    return gold.gold_dim_franchises(silver_franchises(spark, location),
-                                    silver_suppliers(spark, location))
+    """Franchise dimension with its main supplier, stored as a table."""
+    return _gold_table(spark, location, "gold_dim_franchises")
 
 
 def gold_fact_sales(spark: SparkSession, location: str) -> DataFrame:
-    """Enriched line-item sales fact."""
-    return fact_sales(spark, location)
+    """Enriched line-item sales fact, stored as a table."""
+    return _gold_table(spark, location, "gold_fact_sales")
 
 
 def gold_franchise_performance(spark: SparkSession, location: str) -> DataFrame:
-    """Monthly franchise scorecard."""
-    return gold.gold_franchise_performance(franchise_sales(spark, location))
+    """Monthly franchise scorecard, stored as a table."""
+    return _gold_table(spark, location, "gold_franchise_performance")
 
 
 def gold_customer_ltv(spark: SparkSession, location: str) -> DataFrame:
-    """Customer lifetime value, recency and segment (as of the reporting date)."""
-    return gold.customer_ltv_from_sales(franchise_sales(spark, location),
-                                        silver_customers(spark, location), REPORTING_DATE)
+    """Customer lifetime value, recency and segment (as of the reporting date), stored as a table."""
+    return _gold_table(spark, location, "gold_customer_ltv")
 
 
 def gold_product_performance(spark: SparkSession, location: str) -> DataFrame:
-    """Chain-wide product revenue mix and rank."""
-    return gold.gold_product_performance(franchise_sales(spark, location))
+    """Chain-wide product revenue mix and rank, stored as a table."""
+    return _gold_table(spark, location, "gold_product_performance")
 
 
 def gold_review_sentiment(spark: SparkSession, location: str) -> DataFrame:
-    """Franchise reputation scorecard."""
-    return gold.gold_review_sentiment(silver_customer_reviews(spark, location),
-                                      silver_franchises(spark, location))
+    """Franchise reputation scorecard, stored as a table."""
+    return _gold_table(spark, location, "gold_review_sentiment")
 
 
 # ------------------------------------------------------------------ marts
@@ -138,7 +141,7 @@ def price_mismatch_by_franchise(spark: SparkSession, location: str) -> DataFrame
 
 def customer_segment_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Customers and value per recency status and value segment."""
-    return marts.customer_segment_matrix(gold_customer_ltv(spark, location))
+    return marts.customer_segment_matrix(Models(spark, location)["gold_customer_ltv"])
 
 
 def franchise_top3_products(spark: SparkSession, location: str) -> DataFrame:
@@ -148,7 +151,7 @@ def franchise_top3_products(spark: SparkSession, location: str) -> DataFrame:
 
 def top_customers_by_country(spark: SparkSession, location: str) -> DataFrame:
     """Ten most valuable customers of each country."""
-    return marts.top_customers_by_country(gold_customer_ltv(spark, location), 10)
+    return marts.top_customers_by_country(Models(spark, location)["gold_customer_ltv"], 10)
 
 
 def review_sentiment_monthly(spark: SparkSession, location: str) -> DataFrame:
@@ -158,8 +161,8 @@ def review_sentiment_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 def reputation_vs_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Reputation tier beside total sales, per franchise."""
-    return marts.reputation_vs_revenue(gold_review_sentiment(spark, location),
-                                       gold_franchise_performance(spark, location))
+    models = Models(spark, location)
+    return marts.reputation_vs_revenue(models["gold_review_sentiment"], models["gold_franchise_performance"])
 
 
 def franchise_daily_sales(spark: SparkSession, location: str) -> DataFrame:
@@ -179,7 +182,8 @@ def purchase_cohorts(spark: SparkSession, location: str) -> DataFrame:
 
 def supplier_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Revenue through each main supplier's franchises."""
-    return marts.supplier_revenue(franchise_sales(spark, location), gold_dim_franchises(spark, location))
+    return marts.supplier_revenue(franchise_sales(spark, location),
+                                  Models(spark, location)["gold_dim_franchises"])
 
 
 def approx_franchise_month_customers(spark: SparkSession, location: str) -> DataFrame:
@@ -199,53 +203,47 @@ def review_sentiment_model(spark: SparkSession, location: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 
-def _all_models(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    s = silver_layer(spark, location)
-    return {**s, **gold_layer(s, REPORTING_DATE)}
-
-
 def silver_quality_report(spark: SparkSession, location: str) -> DataFrame:
     """The sixteen silver checks."""
-    return quality.silver_quality_report(silver_layer(spark, location))
+    return quality.silver_quality_report(Models(spark, location))
 
 
 def gold_quality_report(spark: SparkSession, location: str) -> DataFrame:
     """The twenty gold checks."""
-    return quality.gold_quality_report(gold_layer(silver_layer(spark, location), REPORTING_DATE))
+    return quality.gold_quality_report(Models(spark, location))
 
 
 def unique_key_violations(spark: SparkSession, location: str) -> DataFrame:
     """Repeated keys of every unique check."""
-    return quality.unique_key_violations(_all_models(spark, location))
+    return quality.unique_key_violations(Models(spark, location))
 
 
 def null_key_counts(spark: SparkSession, location: str) -> DataFrame:
     """NULL counts of every not-null check."""
-    return quality.null_key_counts(_all_models(spark, location))
+    return quality.null_key_counts(Models(spark, location))
 
 
 def accepted_value_violations(spark: SparkSession, location: str) -> DataFrame:
     """Values outside every declared domain."""
-    return quality.accepted_value_report(_all_models(spark, location))
+    return quality.accepted_value_report(Models(spark, location))
 
 
 def referential_orphans(spark: SparkSession, location: str) -> DataFrame:
     """Child keys without a parent, per relationship check."""
-    return quality.referential_orphans(_all_models(spark, location))
+    return quality.referential_orphans(Models(spark, location))
 
 
 def mart_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Revenue and rows of silver lines, fact and marts, cross-checked."""
-    s = silver_layer(spark, location)
-    g = gold_layer(s, REPORTING_DATE)
-    return quality.mart_reconciliation(s["silver_transactions"], g["gold_fact_sales"],
-                                       g["gold_franchise_performance"], g["gold_customer_ltv"],
-                                       g["gold_product_performance"])
+    m = Models(spark, location)
+    return quality.mart_reconciliation(m["silver_transactions"], m["gold_fact_sales"],
+                                       m["gold_franchise_performance"], m["gold_customer_ltv"],
+                                       m["gold_product_performance"])
 
 
 def card_exposure_audit(spark: SparkSession, location: str) -> DataFrame:
     """Text columns of silver and gold that hold card-length digit runs."""
-    return quality.card_exposure_audit(_all_models(spark, location))
+    return quality.card_exposure_audit(Models(spark, location))
 
 
 def table_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -255,7 +253,9 @@ def table_profile(spark: SparkSession, location: str) -> DataFrame:
 
 
 def bronze_schema_validation(spark: SparkSession, location: str) -> DataFrame:
-    """Declared versus stored schema of every raw table."""
+    """Declared versus stored schema of every raw table; a missing or mistyped
+    required column stops the run."""
+    validate_sources(spark, location)
     return schema_report(spark, location)
 
 
@@ -281,6 +281,11 @@ def ci_trial_build(spark: SparkSession, location: str) -> DataFrame:
     return refresh.ci_trial_build(spark, location, REPORTING_DATE)
 
 
+def downstream_trial_build(spark: SparkSession, location: str, model: str = "silver_customers") -> DataFrame:
+    """A trial build of one changed model and everything that reads it."""
+    return refresh.ci_trial_build(spark, location, REPORTING_DATE, model=model)
+
+
 # -------------------------------------------------------------- telemetry
 
 def _events(spark: SparkSession, location: str) -> DataFrame:
@@ -368,7 +373,7 @@ def missing_column_context(spark: SparkSession, location: str) -> DataFrame:
     the missing column."""
     return lineage.missing_column_context(
         classify_failures(spark, location), silver_layer(spark, location),
-        {name: _raw(spark, location, name) for name in refresh.SILVER_SOURCES})
+        {name: spark.read.parquet(table_path(location, name)) for name in refresh.SILVER_SOURCES})
 
 
 # -------------------------------------------------------------- streaming

@@ -126,9 +126,11 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
                     text = as_text(F.col(c.column))
                     bad = F.when(~text.isin(list(c.values)), text)
                     aggs.append(F.count_distinct(bad).alias(f"_f{i}"))
-            counts = df.agg(*aggs)
-            for i, c in enumerate(fused):
-                parts.append(_report_row(counts, c, F.col(f"_f{i}")))
+            rows = F.array(*(F.struct(
+                F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name"),
+                F.lit(c.severity).alias("severity"), F.col(f"_f{i}").cast("long").alias("failures"))
+                for i, c in enumerate(fused)))
+            parts.append(df.agg(*aggs).select(F.inline(rows)))
         for c in model_checks:
             if c.kind == UNIQUE:
                 v = unique_violations(df, c.column)

@@ -18,13 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.session import checkpointed
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` dealt evenly, so nothing downstream relies on how its
-    keys were partitioned."""
-    return checkpointed(df.hint("rebalance"))
+from ovenbird.session import spread
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

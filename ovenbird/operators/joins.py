@@ -11,12 +11,8 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so checking a dimension that turns
-    out to be large stops early.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: Column, how: str = "left",

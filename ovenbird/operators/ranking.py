@@ -52,7 +52,11 @@ def rank_within(df: DataFrame, keys: Sequence[str], metric: str, rank_col: str)
     return df.withColumn(rank_col, F.rank().over(w))
 
 
-def global_rank(df: DataFrame, metric: str, rank_col: str, buckets: int | None = None) -> DataFrame:
+# Ranges that a whole-table rank is computed in.
+RANK_BUCKETS = 1000
+
+
+def global_rank(df: DataFrame, metric: str, rank_col: str, buckets: int = RANK_BUCKETS) -> DataFrame:
     """``rank()`` of ``metric`` descending over the whole table, NULL last.
 
     Equivalent to an unpartitioned rank window, but no task sees every row:
@@ -65,18 +69,13 @@ def global_rank(df: DataFrame, metric: str, rank_col: str, buckets: int | None =
        each bucket by the row count of the buckets above it;
     4. join the rank back on the metric value.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     m = F.col(metric)
     values = df.groupBy(m.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     bounds = sorted(set(values.where(F.col("_v").isNotNull())
                         .approxQuantile("_v", [i / buckets for i in range(1, buckets)], 0.001)))
     # Bucket 0 holds the largest values; NULL gets a bucket after every other.
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col("_v") <= F.lit(b), 1).otherwise(0)
-    bucket = F.when(F.col("_v").isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
+    above = F.size(F.filter(F.lit(bounds) if bounds else F.array(), lambda b: b >= F.col("_v")))
+    bucket = F.when(F.col("_v").isNull(), F.lit(len(bounds) + 1)).otherwise(above)
     values = values.withColumn("_b", bucket)
 
     sizes = values.groupBy("_b").agg(F.sum("_n").alias("_size"))

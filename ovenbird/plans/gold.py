@@ -3,8 +3,8 @@
 ``gold_fact_sales`` is the one wide join; every mart aggregates the fact.
 Joins are left outer so no sale is lost to a missing dimension row.  The
 franchise dimension is small by nature (one row per shop) and is broadcast
-once its size has been checked; customers are joined with a shuffle, and AQE
-splits a hot customer key (the walk-in account) across tasks.
+once its size has been checked; customers are stored and then joined with a
+shuffle, so AQE can split a hot customer key (the walk-in account).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ovenbird.functions.labels import recency_status, reputation_tier, value_seg
 from ovenbird.functions.ratings import rating_tenths
 from ovenbird.operators.joins import join_dimension
 from ovenbird.operators.ranking import global_rank, rank_within, share_of_total, top_n_per_group
-from ovenbird.session import checkpointed
+from ovenbird.session import checkpointed, spread
 
 
 def gold_dim_customers(customers: DataFrame) -> DataFrame:
@@ -84,10 +84,13 @@ def gold_fact_sales(transactions: DataFrame, customers: DataFrame,
     Customers are unique per ID, so that join never multiplies rows; a
     franchise ID that repeats in the franchise feed yields one fact row per
     franchise row.  The masked card number is left out.
+
+    The customers are stored first.  Their deduplication partitions them by
+    ID, and a join that relied on it could not split the walk-in account.
     """
-    c = customers.select(F.col("customer_id").alias("_cid"),
+    c = spread(customers.select(F.col("customer_id").alias("_cid"),
                          F.col("full_name").alias("customer_name"),
-                         F.col("country").alias("customer_country"))
+                         F.col("country").alias("customer_country")))
     sales = franchise_sales(transactions, franchises)
     fact = sales.join(c, sales["customer_id"] == c["_cid"], "left")
     return fact.select(*FACT_COLUMNS)

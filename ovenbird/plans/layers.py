@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.plans import gold, silver
-from ovenbird.session import checkpointed
 from ovenbird.sources.bronze import read_source
+from ovenbird.sources.sinks import publish_table
 
 SILVER_MODELS = ("silver_customers", "silver_franchises", "silver_suppliers",
                  "silver_transactions", "silver_customer_reviews")
@@ -35,15 +36,6 @@ def silver_layer(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     }
 
 
-def fact_sales(spark: SparkSession, location: str) -> DataFrame:
-    """``gold_fact_sales`` straight from the raw tables."""
-    return gold.gold_fact_sales(
-        silver.silver_transactions(read_source(spark, location, "sales_transactions")),
-        silver.silver_customers(read_source(spark, location, "sales_customers")),
-        silver.silver_franchises(read_source(spark, location, "sales_franchises")),
-    )
-
-
 def franchise_sales(spark: SparkSession, location: str) -> DataFrame:
     """The fact's rows and columns minus the customer attributes, without
     the customer join (see ``gold.franchise_sales``)."""
@@ -53,25 +45,57 @@ def franchise_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def gold_layer(silver_rel: dict[str, DataFrame], as_of: dt.date | None = REPORTING_DATE,
-               fact: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The eight gold tables over silver relations.  Pass a stored ``fact``
-    to build the three fact marts from it instead of recomputing the join."""
-    s = silver_rel
-    if fact is None:
-        # Three marts and the checks read the fact: store it once (as the
-        # refresh does) instead of recomputing its joins for each reader.
-        fact = checkpointed(gold.gold_fact_sales(s["silver_transactions"], s["silver_customers"],
-                                                 s["silver_franchises"]))
-    return {
-        "gold_dim_customers": gold.gold_dim_customers(s["silver_customers"]),
-        "gold_dim_suppliers": gold.gold_dim_suppliers(s["silver_suppliers"]),
-        "gold_dim_franchises": gold.gold_dim_franchises(s["silver_franchises"],
-                                                        s["silver_suppliers"]),
-        "gold_fact_sales": fact,
-        "gold_franchise_performance": gold.gold_franchise_performance(fact),
-        "gold_customer_ltv": gold.gold_customer_ltv(fact, as_of),
-        "gold_product_performance": gold.gold_product_performance(fact),
-        "gold_review_sentiment": gold.gold_review_sentiment(s["silver_customer_reviews"],
-                                                            s["silver_franchises"]),
-    }
+class Models(Mapping):
+    """Every silver and gold model over the raw tables at ``location``, built
+    when it is first asked for.  A published model is read from its table by
+    all that build on it."""
+
+    def __init__(self, spark: SparkSession, location: str, as_of: dt.date | None = REPORTING_DATE):
+        def raw(name: str) -> DataFrame:
+            return read_source(spark, location, name)
+
+        self._definitions: dict[str, Callable[[], DataFrame]] = {
+            "silver_customers": lambda: silver.silver_customers(raw("sales_customers")),
+            "silver_franchises": lambda: silver.silver_franchises(raw("sales_franchises")),
+            "silver_suppliers": lambda: silver.silver_suppliers(raw("sales_suppliers")),
+            "silver_transactions": lambda: silver.silver_transactions(raw("sales_transactions")),
+            "silver_customer_reviews": lambda: silver.silver_customer_reviews(raw("media_customer_reviews")),
+            "gold_dim_customers": lambda: gold.gold_dim_customers(self["silver_customers"]),
+            "gold_dim_suppliers": lambda: gold.gold_dim_suppliers(self["silver_suppliers"]),
+            "gold_dim_franchises": lambda: gold.gold_dim_franchises(self["silver_franchises"],
+                                                                    self["silver_suppliers"]),
+            "gold_fact_sales": lambda: gold.gold_fact_sales(
+                self["silver_transactions"], self["silver_customers"], self["silver_franchises"]),
+            "gold_franchise_performance": lambda: gold.gold_franchise_performance(self.sales()),
+            "gold_customer_ltv": lambda: gold.customer_ltv_from_sales(self.sales(), self["silver_customers"], as_of),
+            "gold_product_performance": lambda: gold.gold_product_performance(self.sales()),
+            "gold_review_sentiment": lambda: gold.gold_review_sentiment(self["silver_customer_reviews"],
+                                                                        self["silver_franchises"]),
+        }
+        self._built: dict[str, DataFrame] = {}
+        self._sales: DataFrame | None = None
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._definitions[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._definitions)
+
+    def __len__(self) -> int:
+        return len(self._definitions)
+
+    def sales(self) -> DataFrame:
+        """The fact's lines for the marts: the published fact, or the same
+        lines without the customer join, which no mart needs."""
+        if self._sales is None:
+            self._sales = gold.franchise_sales(self["silver_transactions"], self["silver_franchises"])
+        return self._sales
+
+    def publish(self, name: str, namespace: str) -> int:
+        """Store one model as ``namespace.name``; return its row count."""
+        self._built[name], rows = publish_table(self[name], namespace, name)
+        if name == "gold_fact_sales":
+            self._sales = self._built[name]
+        return rows

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.ratings import RATING_PATTERN
 from ovenbird.operators.tails import ATTEMPT_KEYS, tail_lines
+from ovenbird.session import checkpointed
 
 SENTIMENT_CLASSES = ("Positive", "Neutral", "Negative")
 ERROR_TYPES = ("missing_column", "compile_error", "data_quality", "unknown")
@@ -135,7 +136,7 @@ def fit_failure_model(training: DataFrame, num_features: int = 1 << 14,
 def failure_type_model(lines: DataFrame, changes: DataFrame, n: int = 300) -> DataFrame:
     """Predict the error type of every logged attempt whose run has no
     repair change, from a model trained on the runs that have one."""
-    texts = attempt_texts(lines, n)
+    texts = checkpointed(attempt_texts(lines, n))  # read for training and for prediction
     model = fit_failure_model(failure_training_rows(texts, changes))
     unlabelled = texts.join(changes.select(*RUN_KEYS).distinct(), list(RUN_KEYS), "left_anti")
     return _predictions(model, unlabelled, "predicted_error_type").select(

@@ -27,6 +27,17 @@ UPSTREAM: dict[str, tuple[str, ...]] = {
 }
 
 
+def downstream(model: str) -> list[str]:
+    """A model and every model that reads it, directly or through others."""
+    if model not in UPSTREAM:
+        raise ValueError(f"{model!r} is no model")
+    found = [model]
+    for name, reads in UPSTREAM.items():  # listed after what they read
+        if name not in found and any(r in found for r in reads):
+            found.append(name)
+    return found
+
+
 def _layer(relation: str) -> str:
     if relation.startswith("silver_"):
         return "silver"

@@ -112,10 +112,10 @@ def null_key_counts(models: Mapping[str, DataFrame],
         counts = models[model].agg(
             F.count(F.lit(1)).alias("_total"),
             *[F.count_if(F.col(col).isNull()).alias(f"_n{i}") for i, col in enumerate(cols)])
-        for i, col in enumerate(cols):
-            parts.append(counts.select(F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-                                       F.col(f"_n{i}").cast("long").alias("null_rows"),
-                                       F.col("_total").cast("long").alias("total_rows")))
+        parts.append(counts.select(F.inline(F.array(*(F.struct(
+            F.lit(model).alias("model"), F.lit(col).alias("column_name"),
+            F.col(f"_n{i}").cast("long").alias("null_rows"), F.col("_total").cast("long").alias("total_rows"))
+            for i, col in enumerate(cols))))))
     return _union(parts)
 
 

@@ -1,113 +1,97 @@
 """The daily refresh: validate sources, publish silver, gate, write gold.
 
-``gated_refresh`` reproduces the pipeline's quality gate as one driver
-program: the sixteen silver checks run first (one Spark job, sixteen result
-rows); gold is written only when no error-level check fails; the twenty gold
-checks run on the written tables.  The fact is written once and the three
-fact marts are built from the stored copy, which also cuts their lineage.
+``gated_refresh`` is the pipeline's quality gate as one driver program: silver
+relations are stored and checked; gold is written only when no error-level
+check fails, and checked as written.  Every model is stored once, and what
+builds on it reads the stored table.
+
+A trial build does the same into namespaces of its own, for all models or for
+one changed model and everything downstream of it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ovenbird.operators.checks import ERROR, REPORT_SCHEMA
-from ovenbird.plans import gold
-from ovenbird.plans.layers import GOLD_MODELS, REPORTING_DATE, silver_layer
-from ovenbird.plans.quality import gold_quality_report, silver_quality_report
+from ovenbird.operators.checks import ERROR, REPORT_SCHEMA, quality_report
+from ovenbird.plans.layers import FACT_MARTS, GOLD_MODELS, REPORTING_DATE, SILVER_MODELS, Models
+from ovenbird.plans.lineage import downstream
+from ovenbird.plans.quality import GOLD_CHECKS, SILVER_CHECKS
 from ovenbird.sources.bronze import validate_sources
-from ovenbird.sources.sinks import ISOLATED_TARGET, namespace_for, publish_table, publish_view
+from ovenbird.sources.sinks import ISOLATED_TARGET, namespace_for, publish_view
 
 SILVER_SOURCES = ("sales_customers", "sales_franchises", "sales_suppliers",
                   "sales_transactions", "media_customer_reviews")
 LAYERED_SCHEMA = f"layer string, {REPORT_SCHEMA}"
 ROW_COUNT_SCHEMA = "table_name string, row_count bigint"
 DEFAULT_SCHEMA = "analytics"
+ALL_MODELS = SILVER_MODELS + GOLD_MODELS
 
+log = logging.getLogger(__name__)
 
-def _session_for(spark: SparkSession, target: str) -> SparkSession:
-    """Session views have no namespace, so an isolated (CI) build publishes
-    its silver views in a child session: same cluster and catalog, separate
-    views, leaving production readers untouched."""
-    return spark.newSession() if target == ISOLATED_TARGET else spark
 
+def _publish(models: Models, names: Collection[str], namespace: str, parallelism: int = 4) -> dict[str, int]:
+    """Store independent models side by side; return the rows of each."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = [(name, pool.submit(models.publish, name, namespace)) for name in names]
+        return {name: rows.result() for name, rows in found}
 
-def silver_refresh(spark: SparkSession, location: str, target: str = "prod",
-                   schema: str = DEFAULT_SCHEMA) -> DataFrame:
-    """Validate the raw schemas, publish the five silver relations as views
-    and return the sixteen silver check results."""
-    session = _session_for(spark, target)
-    validate_sources(session, location, SILVER_SOURCES)
-    if target == ISOLATED_TARGET:
-        session.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace_for('silver', target, schema)}`")
-    silver = silver_layer(session, location)
-    for name, df in silver.items():
-        publish_view(df, name)
-    return silver_quality_report(silver)
-
-
-def write_gold(spark: SparkSession, location: str, as_of: dt.date | None = REPORTING_DATE,
-               target: str = "prod", schema: str = DEFAULT_SCHEMA,
-               parallelism: int = 4) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """Replace the eight gold tables in full.
-
-    Independent tables are written concurrently (Spark runs jobs from
-    several driver threads side by side): first the dimensions, the fact and
-    the review scorecard, then the three fact marts, which read the stored
-    fact.  Returns the stored tables and the rows written to each.
-    """
-    ns = namespace_for("gold", target, schema)
-    s = silver_layer(spark, location)
-    first_wave = {
-        "gold_dim_customers": gold.gold_dim_customers(s["silver_customers"]),
-        "gold_dim_suppliers": gold.gold_dim_suppliers(s["silver_suppliers"]),
-        "gold_dim_franchises": gold.gold_dim_franchises(s["silver_franchises"], s["silver_suppliers"]),
-        "gold_fact_sales": gold.gold_fact_sales(s["silver_transactions"], s["silver_customers"],
-                                                s["silver_franchises"]),
-        "gold_review_sentiment": gold.gold_review_sentiment(s["silver_customer_reviews"],
-                                                            s["silver_franchises"]),
-    }
-    stored: dict[str, DataFrame] = {}
+
+def _checked(models: Models, checks: tuple, selected: Collection[str]) -> list:
+    chosen = [c for c in checks if c.model in selected]
+    return quality_report(models, chosen).collect() if chosen else []
+
+
+def publish_silver(models: Models, target: str, schema: str, selected: Collection[str] = SILVER_MODELS) -> None:
+    """Store the selected silver relations in the target's namespace.
+    Production ones can also be read by name alone in this session."""
+    names = [name for name in SILVER_MODELS if name in selected]
+    for name in names:
+        models[name]  # built here, so that no two threads build the same one
+    _publish(models, names, namespace_for("silver", target, schema))
+    if target != ISOLATED_TARGET:
+        for name in names:
+            publish_view(models[name], name)
+
+
+def publish_gold(models: Models, target: str, schema: str, selected: Collection[str] = GOLD_MODELS) -> dict[str, int]:
+    """Replace the selected gold tables in full: dimensions, fact and reviews
+    first, then the marts that read the stored fact."""
     counts: dict[str, int] = {}
+    for wave in ([m for m in GOLD_MODELS if m not in FACT_MARTS], FACT_MARTS):
+        names = [name for name in wave if name in selected]
+        for name in names:
+            models[name]
+        counts |= _publish(models, names, namespace_for("gold", target, schema))
+    return counts
 
-    def run_wave(models: dict[str, DataFrame]) -> None:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            futures = {name: pool.submit(publish_table, df, ns, name) for name, df in models.items()}
-            for name, future in futures.items():
-                stored[name], counts[name] = future.result()
-
-    run_wave(first_wave)
-    fact = stored["gold_fact_sales"]
-    run_wave({
-        "gold_franchise_performance": gold.gold_franchise_performance(fact),
-        "gold_customer_ltv": gold.gold_customer_ltv(fact, as_of),
-        "gold_product_performance": gold.gold_product_performance(fact),
-    })
-    return stored, counts
-
-
-def gold_refresh_with_report(spark: SparkSession, location: str,
-                             as_of: dt.date | None = REPORTING_DATE, target: str = "prod",
-                             schema: str = DEFAULT_SCHEMA) -> tuple[DataFrame, list]:
-    """Write gold, then run the twenty gold checks on the written tables.
-    Returns the row counts and the collected check rows; a failing gold
-    check does not undo the writes."""
-    stored, counts = write_gold(spark, location, as_of, target, schema)
-    report = gold_quality_report(stored).collect()
-    rows = [(name, counts[name]) for name in GOLD_MODELS]
-    return spark.createDataFrame(rows, ROW_COUNT_SCHEMA), report
+
+def silver_refresh(spark: SparkSession, location: str, target: str = "prod",
+                   schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Validate the raw schemas, store the five silver relations and return
+    the sixteen silver check results."""
+    validate_sources(spark, location, SILVER_SOURCES)
+    models = Models(spark, location)
+    publish_silver(models, target, schema)
+    return quality_report(models, SILVER_CHECKS)
 
 
 def gold_refresh(spark: SparkSession, location: str, as_of: dt.date | None = REPORTING_DATE,
                  target: str = "prod", schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Rebuild and write all eight gold tables, check them, and return one
-    row per table with the number of rows written."""
-    counts, _ = gold_refresh_with_report(spark, location, as_of, target, schema)
-    return counts
+    row per table with the number of rows written.  A failing gold check does
+    not undo the writes."""
+    models = Models(spark, location, as_of)
+    counts = publish_gold(models, target, schema)
+    for row in _checked(models, GOLD_CHECKS, GOLD_MODELS):
+        if row["status"] == "fail":
+            log.warning("gold check failed: %s.%s %s, %s", *row[:3], row["failures"])
+    return spark.createDataFrame([(name, counts[name]) for name in GOLD_MODELS], ROW_COUNT_SCHEMA)
 
 
 def gate_is_open(silver_rows: list) -> bool:
@@ -116,28 +100,36 @@ def gate_is_open(silver_rows: list) -> bool:
 
 
 def gated_refresh(spark: SparkSession, location: str, as_of: dt.date | None = REPORTING_DATE,
-                  target: str = "prod", schema: str = DEFAULT_SCHEMA) -> DataFrame:
+                  target: str = "prod", schema: str = DEFAULT_SCHEMA,
+                  selected: Collection[str] = ALL_MODELS) -> DataFrame:
     """Clean, check silver, write gold only through an open gate, check gold.
 
-    Returns the silver check rows (``layer = 'silver'``) and, when gold was
-    written, the gold check rows (``layer = 'gold'``).  Warnings never block.
+    Only ``selected`` models are stored and checked.  Returns the silver check
+    rows (``layer = 'silver'``) and, when gold was written, the gold check
+    rows (``layer = 'gold'``).  Warnings never block.
     """
-    silver_rows = silver_refresh(spark, location, target, schema).collect()
+    validate_sources(spark, location, SILVER_SOURCES)
+    models = Models(spark, location, as_of)
+    publish_silver(models, target, schema, selected)
+    silver_rows = _checked(models, SILVER_CHECKS, selected)
     rows = [("silver", *r) for r in silver_rows]
     if gate_is_open(silver_rows):
-        _, gold_rows = gold_refresh_with_report(_session_for(spark, target), location, as_of,
-                                                target, schema)
-        rows += [("gold", *r) for r in gold_rows]
+        publish_gold(models, target, schema, selected)
+        rows += [("gold", *r) for r in _checked(models, GOLD_CHECKS, selected)]
     return spark.createDataFrame(rows, LAYERED_SCHEMA)
 
 
 def ci_trial_build(spark: SparkSession, location: str, as_of: dt.date | None = REPORTING_DATE,
-                   schema: str = DEFAULT_SCHEMA) -> DataFrame:
-    """The gated refresh as a trial build on real inputs: silver and gold go
-    to ``<schema>_silver`` and ``<schema>_gold``; production is untouched."""
-    return gated_refresh(spark, location, as_of, ISOLATED_TARGET, schema)
+                   schema: str = DEFAULT_SCHEMA, model: str | None = None) -> DataFrame:
+    """A trial build on real inputs into ``<schema>_silver`` and
+    ``<schema>_gold``, of all models or of ``model`` and what reads it.
+    Production is untouched; whether the build passed is logged."""
+    selected = ALL_MODELS if model is None else downstream(model)
+    report = gated_refresh(spark, location, as_of, ISOLATED_TARGET, schema, selected)
+    log.warning("trial build of %s %s", model or "all models", "passed" if report_passed(report) else "failed")
+    return report
 
 
 def report_passed(report: DataFrame) -> bool:
     """Whether a whole build passed (no failing check)."""
-    return report.where(F.col("status") == "fail").limit(1).count() == 0
+    return report.where("status = 'fail'").isEmpty()

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import iso_day, utc_date
+from ovenbird.operators.joins import fits_broadcast
 from ovenbird.operators.tails import ATTEMPT_KEYS, tail_lines
+from ovenbird.session import spread
 
 # Envelope of a task failure on the event bus.
 FAILURE_SOURCE = "airflow.dbt"
@@ -299,7 +301,10 @@ def failure_triage(failures: DataFrame, lines: DataFrame, n: int = 300) -> DataF
     """
     admitted = label_admissions(failures).where(F.col("admitted")).select(
         "event_id", "attempt_key", *ATTEMPT_KEYS)
-    diagnosis = classify_tails(tail_lines(lines, n)).select(
+    admitted = spread(admitted)
+    keys = admitted.select(*ATTEMPT_KEYS).distinct()
+    wanted = lines.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(ATTEMPT_KEYS), "left_semi")
+    diagnosis = classify_tails(tail_lines(wanted, n)).select(
         *ATTEMPT_KEYS, F.size("tail").alias("tail_lines"), "error_type", "affected_model",
         "affected_column", "fixable", F.lit(True).alias("has_log"))
     joined = admitted.join(diagnosis, list(ATTEMPT_KEYS), "left")

@@ -45,13 +45,14 @@ def build_session(master: str = "local[*]", app_name: str = "ovenbird",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, ledgers, stream sinks and tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  When that is unset the
-    catalog's warehouse folder (shared storage on a cluster) is used, and it
-    is also registered as the checkpoint folder so ``DataFrame.checkpoint``
-    works.
+    The cluster names it in ``spark.checkpoint.dir``.  When that is unset, a
+    local session uses the warehouse folder; on a cluster that could be one
+    machine's own disk, so the job stops instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.conf.get("spark.master", "local").split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ovenbird"
         spark.conf.set("spark.checkpoint.dir", root)
     try:
@@ -79,3 +80,9 @@ def checkpointed(df, eager: bool = True):
     """Cut lineage with a reliable checkpoint in the shared folder."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def spread(df):
+    """Checkpoint ``df`` dealt evenly.  A join that follows shuffles both
+    sides itself, so adaptive execution can split a key that many rows share."""
+    return checkpointed(df.hint("rebalance"))

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ovenbird.sources.schemas import DECLARED, OPTIONAL_COLUMNS, declared_schema
 
@@ -21,9 +20,22 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def found_schema(spark: SparkSession, location: str, name: str) -> StructType:
-    """The schema stored in the table's Parquet footers; reads no rows."""
-    return spark.read.parquet(table_path(location, name)).schema
+def found_types(spark: SparkSession, location: str, name: str) -> dict[str, str]:
+    """Columns that every part file of a table stores, with their types.
+    Parts are looked at one by one, because a merged schema would hide a
+    column that one part lacks.  Only footers are read."""
+    table = spark.read.parquet(table_path(location, name))
+    files = table.inputFiles()
+    parts = [table] if len(files) < 2 else [spark.read.parquet(file) for file in files]
+    found = [{f.name: f.dataType.simpleString() for f in part.schema} for part in parts]
+    return {c: t for c, t in found[0].items() if all(f.get(c) == t for f in found)}
+
+
+def mismatches(name: str, found: Mapping[str, str]) -> list[str]:
+    """Required columns of a table that are missing or have another type."""
+    optional = OPTIONAL_COLUMNS.get(name, frozenset())
+    wanted = {f.name: f.dataType.simpleString() for f in declared_schema(name) if f.name not in optional}
+    return [f"{name}.{c}: declared {t}, found {found.get(c, 'nothing')}" for c, t in wanted.items() if found.get(c) != t]
 
 
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -31,9 +43,14 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
 
     Only the declared columns are read, so Catalyst prunes the scan to the
     columns a model uses and pushes its filters into the Parquet reader.  A
-    declared optional column that is absent from the files reads as NULL.
+    declared optional column that is absent from the files reads as NULL; a
+    missing or mistyped required one raises ``SchemaMismatch``.
     """
-    return spark.read.schema(declared_schema(name)).parquet(table_path(location, name))
+    path = table_path(location, name)
+    stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
+    if problems := mismatches(name, stored):
+        raise SchemaMismatch("raw schema check failed: " + "; ".join(problems))
+    return spark.read.schema(declared_schema(name)).parquet(path)
 
 
 def schema_report(spark: SparkSession, location: str,
@@ -44,7 +61,7 @@ def schema_report(spark: SparkSession, location: str,
     rows = []
     for name in tables:
         declared = declared_schema(name)
-        found = {f.name: f.dataType.simpleString() for f in found_schema(spark, location, name)}
+        found = found_types(spark, location, name)
         optional = OPTIONAL_COLUMNS.get(name, frozenset())
         declared_names = set()
         for field in declared:
@@ -67,17 +84,7 @@ def validate_sources(spark: SparkSession, location: str,
                      tables: Iterable[str] = tuple(DECLARED)) -> None:
     """Stop a refresh before it reads rows when a required column is missing
     or mistyped."""
-    problems = []
-    for name in tables:
-        found = {f.name: f.dataType.simpleString() for f in found_schema(spark, location, name)}
-        optional = OPTIONAL_COLUMNS.get(name, frozenset())
-        for field in declared_schema(name):
-            if field.name in optional:
-                continue
-            want = field.dataType.simpleString()
-            got = found.get(field.name)
-            if got != want:
-                problems.append(f"{name}.{field.name}: declared {want}, found {got or 'nothing'}")
+    problems = [p for name in tables for p in mismatches(name, found_types(spark, location, name))]
     if problems:
         raise SchemaMismatch("raw schema check failed: " + "; ".join(problems))
 

@@ -1,13 +1,15 @@
 """Where cleaned relations and marts are published.
 
-Silver relations are published as session views (no copy of the rows); gold
-tables are Parquet written in full and registered in the catalog; quarantine
+Silver relations and gold tables are Parquet written in full and registered in
+the catalog; silver ones also get a session view; quarantine
 tables keep rows a job refused.  The ``target`` decides the namespace: a CI
 trial build writes to ``<schema>_<layer>`` so production stays untouched.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,30 +47,27 @@ def table_location(spark: SparkSession, namespace: str, name: str) -> str:
 def publish_table(df: DataFrame, namespace: str, name: str) -> tuple[DataFrame, int]:
     """Replace a table in full and register it as ``namespace.name``.
 
-    The rows are written as Parquet to the table's folder in the warehouse and
-    the catalog entry points there, so a re-run overwrites the same files and
-    a new session can re-register them.  The rows written are counted by an
-    observed metric of the write itself, not by a second scan.  Returns the
-    stored table and its row count.
+    The rows go to a new folder, and the catalog entry moves there when all
+    are written: an interrupted write leaves the old table as it was, and
+    running readers keep the files they began with.  Earlier folders are left
+    for the warehouse's own retention.  The rows are counted by the write
+    itself.  Returns the stored table and its row count.
     """
     spark = df.sparkSession
-    path = table_location(spark, namespace, name)
+    path = f"{table_location(spark, namespace, name)}/{uuid.uuid4().hex}"
     written = Observation(f"rows_{namespace}_{name}")
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    table = f"`{namespace}`.`{name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE `{namespace}`.`{name}`")
-    return spark.table(f"`{namespace}`.`{name}`"), int(written.get["rows"])
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return spark.table(table), int(written.get["rows"])
 
 
 def read_model(spark: SparkSession, name: str, layer: str, target: str = "prod",
                schema: str = "analytics") -> DataFrame:
-    """A model built earlier: a stored table of the target's namespace, or a
-    published session view when the layer is not stored."""
-    qualified = f"`{namespace_for(layer, target, schema)}`.`{name}`"
-    if spark.catalog.tableExists(f"{namespace_for(layer, target, schema)}.{name}"):
-        return spark.table(qualified)
-    return spark.table(name)
+    """A model built earlier for this target; never another target's."""
+    return spark.table(f"`{namespace_for(layer, target, schema)}`.`{name}`")
 
 
 def write_quarantine(df: DataFrame, name: str, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ovenbird import jobs
 from ovenbird.plans import learning
-from ovenbird.plans.layers import fact_sales
+from ovenbird.plans.layers import Models
 
 
 def check_estimates(pairs):
@@ -23,7 +23,7 @@ def check_estimates(pairs):
 
 
 def test_approx_counts_meet_error_bounds(spark, sf001):
-    fact = fact_sales(spark, sf001)
+    fact = Models(spark, sf001)["gold_fact_sales"]
     exact = fact.groupBy("product").agg(F.count_distinct("customer_id").alias("c"),
                                         F.count_distinct("franchise_id").alias("f"))
     est = jobs.approx_product_reach(spark, sf001)

@@ -12,6 +12,7 @@ from ovenbird.operators.checks import (ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS,
 from ovenbird.operators.components import connected_components, star_edges
 from ovenbird.operators.ranking import global_rank
 from ovenbird.operators.tails import tail_lines
+from ovenbird.session import spread
 
 
 def union_find(nodes, edges):
@@ -115,3 +116,41 @@ def test_identity_clusters_match_union_find(spark):
         got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"])
                for r in jobs.customer_identity_clusters(spark, location).collect()}
         assert got == {n: (want[n], sizes[want[n]]) for n in nodes}
+
+
+def test_rank_over_many_distinct_values(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "4000")
+    try:
+        ranked = global_rank(spark.range(200_000).withColumn("m", F.col("id") * 3), "m", "r")
+        assert ranked.where(F.col("r") != 200_000 - F.col("id")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_checks_of_one_relation_share_a_scan(spark, tmp_path):
+    spark.range(10).withColumn("b", F.lit("x")).write.parquet(str(tmp_path / "t"))
+    df = spark.read.parquet(str(tmp_path / "t"))
+    checks = [Check("t", "id", NOT_NULL), Check("t", "b", NOT_NULL), Check("t", "b", ACCEPTED_VALUES, values=("y",))]
+    report = quality_report({"t": df}, checks)
+    assert sorted(r["failures"] for r in report.collect()) == [0, 0, 1]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_hot_customer_is_split(spark):
+    """Most lines on one customer: the fact's join deals them to several tasks."""
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.autoBroadcastJoinThreshold",
+                                          "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+                                          "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")}
+    for k, v in zip(old, ("-1", "20k", "20k")):
+        spark.conf.set(k, v)
+    try:
+        lines = spark.range(0, 200_000, 1, 8).select(
+            F.when(F.col("id") % 10 < 4, 0).otherwise(F.col("id")).alias("customer_id"), F.sha1(F.col("id").cast("string")).alias("x"))
+        customers = spread(spark.range(200_000).withColumnRenamed("id", "customer_id").dropDuplicates(["customer_id"]))
+        joined = lines.join(customers, "customer_id", "left")
+        joined.write.format("noop").mode("overwrite").save()
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

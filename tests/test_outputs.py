@@ -66,10 +66,10 @@ def test_ledger_merge_never_overwrites(spark, tmp_path):
 
 
 def test_approx_franchise_month_counts(spark, sf001):
-    from ovenbird.plans.layers import fact_sales
+    from ovenbird.plans.layers import Models
     from ovenbird.plans.gold import with_sales_month
 
-    exact = with_sales_month(fact_sales(spark, sf001)).groupBy("franchise_id", "sales_month").agg(
+    exact = with_sales_month(Models(spark, sf001)["gold_fact_sales"]).groupBy("franchise_id", "sales_month").agg(
         F.count_distinct("customer_id").alias("c"), F.sum("total_price").alias("r"))
     est = jobs.approx_franchise_month_customers(spark, sf001)
     rows = exact.join(est, [exact["franchise_id"].eqNullSafe(est["franchise_id"]),

@@ -11,6 +11,7 @@ from ovenbird.plans import refresh
 from ovenbird.plans.layers import GOLD_MODELS
 from ovenbird.sources.bronze import SchemaMismatch, validate_sources
 from ovenbird.sources.schemas import DECLARED, declared_schema
+from ovenbird.sources.sinks import publish_table, read_model
 
 
 def clean_copy(spark, source, target):
@@ -59,6 +60,29 @@ def test_ci_build_stays_in_its_namespaces(spark, sf001, tmp_path):
     after = {d.name for d in spark.catalog.listDatabases()}
     assert after - before <= {"trial_silver", "trial_gold"}
     assert spark.catalog.tableExists("trial_gold.gold_fact_sales")
+    other = spark.newSession()
+    assert other.table("trial_silver.silver_customers").count() == jobs.silver_customers(spark, target).count()
+
+
+def test_trial_build_of_one_model_and_its_readers(spark, sf001, tmp_path):
+    target = str(tmp_path / "clean")
+    clean_copy(spark, sf001, target)
+    report = refresh.ci_trial_build(spark, target, schema="part", model="silver_customers")
+    assert report.count() == 16
+    built = {t.name for ns in ("part_silver", "part_gold") for t in spark.catalog.listTables(ns) if not t.isTemporary}
+    assert built == {"silver_customers", "gold_dim_customers", "gold_fact_sales", "gold_franchise_performance",
+                     "gold_customer_ltv", "gold_product_performance"}
+    with pytest.raises(ValueError):
+        refresh.ci_trial_build(spark, target, model="no_model")
+
+
+def test_replaced_table_shows_new_columns_and_survives_a_failed_write(spark):
+    publish_table(spark.range(3), "swap", "t")
+    publish_table(spark.range(4).withColumn("more", F.lit(1)), "swap", "t")
+    assert spark.table("swap.t").columns == ["id", "more"] and spark.table("swap.t").count() == 4
+    with pytest.raises(Exception):
+        publish_table(spark.range(5).select(F.raise_error(F.lit("stop")).cast("int").alias("id")), "swap", "t")
+    assert spark.table("swap.t").count() == 4
 
 
 def test_gold_refresh_counts_and_rerun(spark, sf001):
@@ -78,6 +102,13 @@ def test_schema_validation(spark, sf001, tmp_path):
         .write.parquet(f"{broken}/sales_franchises.parquet")
     with pytest.raises(SchemaMismatch):
         validate_sources(spark, broken, ["sales_franchises"])
+    with pytest.raises(SchemaMismatch):
+        jobs.silver_franchises(spark, broken)
+    # One part that lacks a column is found, wherever it lies.
+    spark.read.parquet(f"{sf001}/sales_franchises.parquet").write.mode("append") \
+        .parquet(f"{broken}/sales_franchises.parquet")
+    with pytest.raises(SchemaMismatch):
+        validate_sources(spark, broken, ["sales_franchises"])
 
 
 def test_table_profile_counts(spark, sf001):
@@ -115,16 +146,18 @@ def test_silver_refresh_publishes_views(spark, sf001):
 
 
 def test_namespaces_and_model_reader(spark, sf001):
-    from ovenbird.sources.sinks import namespace_for, read_model
+    from ovenbird.sources.sinks import namespace_for
 
     assert namespace_for("gold", "ci", "s") == "s_gold"
     assert namespace_for("silver", "ci", "s") == "s_silver"
     assert namespace_for("gold", "dev", "s") == "gold"
     assert namespace_for("gold", "prod", "s") == "gold"
     assert namespace_for(None, "ci", "s") == "s"
-    refresh.write_gold(spark, sf001, target="ci", schema="reader")
+    refresh.gold_refresh(spark, sf001, target="ci", schema="reader")
     stored = read_model(spark, "gold_product_performance", "gold", "ci", "reader")
     assert stored.count() == jobs.gold_product_performance(spark, sf001).count()
     jobs.silver_refresh(spark, sf001)
+    with pytest.raises(Exception):
+        read_model(spark, "silver_suppliers", "silver", "ci", "reader")
     view = read_model(spark, "silver_suppliers", "silver", "prod")
     assert view.count() == jobs.silver_suppliers(spark, sf001).count()
