@@ -28,7 +28,10 @@ from ovenbird.operators.ranking import top_n_per_group
 
 # Vectors that the tree is fitted on, and queries that calibrate it, at most (about).
 FIT_SAMPLE, CALIBRATION_QUERIES = 20_000, 200
-BRANCHES, LEAF_SAMPLE, ROUNDS = 8, 200, 10
+# Groups of up to LEAF_SAMPLE of them are leaves: some 64 in all, however many
+# vectors there are, so that work for a query grows no faster than the table.  A
+# larger sample gives more and smaller leaves.
+BRANCHES, LEAF_SAMPLE, ROUNDS = 8, 1000, 10
 TARGET_RECALL = 0.98
 # Vectors of a leaf, and queries that visit it, compared by one task.
 PART = 20_000
