@@ -33,6 +33,14 @@ def utc_month_start(d: Column) -> Column:
     return utc_midnight(month_start(d))
 
 
+def whole_units(start: Column, end: Column, seconds: int) -> Column:
+    """Whole units of ``seconds`` from ``start`` to ``end``, rounded down, so
+    one microsecond before ``start`` is -1."""
+    micros = F.unix_micros(end) - F.unix_micros(start)
+    unit = F.lit(seconds * 1_000_000)
+    return ((micros - F.pmod(micros, unit)) / unit).cast("long")
+
+
 def iso_day(d: Column) -> Column:
     """A date written as ``yyyy-MM-dd``."""
     return d.cast("string")

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenbird.plans import (gold, identity, learning, lineage, marts, quality, refresh, silver,
+from ovenbird.plans import (gold, identity, learning, lineage, marts, quality, refresh, settlement, silver,
                             telemetry)
 from ovenbird.plans.layers import REPORTING_DATE, Models, franchise_sales, silver_layer
-from ovenbird.session import state_dir
-from ovenbird.sources.bronze import profile_tables, read_source, schema_report, table_path, validate_sources
-from ovenbird.sources.schemas import DECLARED
+from ovenbird.session import source_tag, state_dir
+from ovenbird.sources.bronze import (profile_tables, read_source, sample_rows, schema_report, table_path,
+                                     validate_sources)
+from ovenbird.sources.schemas import ARRIVALS, DECLARED
 from ovenbird.sources.sinks import insert_if_absent, namespace_for, write_quarantine
 from ovenbird.streaming import incremental
 
@@ -186,6 +187,33 @@ def supplier_revenue(spark: SparkSession, location: str) -> DataFrame:
                                   Models(spark, location)["gold_dim_franchises"])
 
 
+def supplier_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    """Franchises, reviews and reputation behind each supplier."""
+    return marts.supplier_scorecard(silver_suppliers(spark, location), silver_franchises(spark, location),
+                                    silver_customer_reviews(spark, location))
+
+
+def settled_transactions(spark: SparkSession, location: str) -> DataFrame:
+    """Merge till lines and receipts into the ledger that holds each
+    transaction once, at its last received total."""
+    return settlement.merge_into_ledger(
+        spark, f"settled_transactions_{source_tag(location)}",
+        silver_transactions(spark, location), _raw(spark, location, "till_receipts"))
+
+
+def late_transaction_report(spark: SparkSession, location: str) -> DataFrame:
+    """Till lines that arrive days late, per franchise and delay band."""
+    return settlement.late_transaction_report(_raw(spark, location, "sales_transactions"),
+                                              _raw(spark, location, "till_receipts"))
+
+
+def monthly_revenue_restatement(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue known at each month's close beside the revenue known now."""
+    receipts = _raw(spark, location, "till_receipts")
+    ledger = settlement.merged(settlement.entries(silver_transactions(spark, location), receipts))
+    return settlement.monthly_revenue_restatement(settlement.settled(ledger), receipts)
+
+
 def approx_franchise_month_customers(spark: SparkSession, location: str) -> DataFrame:
     """Monthly franchise revenue with estimated distinct customers."""
     return marts.approx_franchise_month_customers(franchise_sales(spark, location))
@@ -252,6 +280,11 @@ def table_profile(spark: SparkSession, location: str) -> DataFrame:
                            for name in DECLARED})
 
 
+def table_samples(spark: SparkSession, location: str) -> DataFrame:
+    """Five rows of every raw table, as JSON."""
+    return sample_rows({name: spark.read.parquet(table_path(location, name)) for name in DECLARED | ARRIVALS})
+
+
 def bronze_schema_validation(spark: SparkSession, location: str) -> DataFrame:
     """Declared versus stored schema of every raw table; a missing or mistyped
     required column stops the run."""
@@ -318,6 +351,11 @@ def claim_ledger_upsert(spark: SparkSession, location: str) -> DataFrame:
     return insert_if_absent(rows, state_dir(spark, "ledgers", "claims", location), "attempt_key")
 
 
+def dispatch_replay(spark: SparkSession, location: str) -> DataFrame:
+    """Failure deliveries in arrival order, and which ones start a repair."""
+    return telemetry.dispatch_replay(failure_events(spark, location), _raw(spark, location, "event_deliveries"))
+
+
 def admission_daily_summary(spark: SparkSession, location: str) -> DataFrame:
     """Failures seen, admitted and suppressed per UTC day."""
     return telemetry.admission_daily_summary(first_per_day(spark, location))
@@ -358,6 +396,12 @@ def change_risk(spark: SparkSession, location: str) -> DataFrame:
     return telemetry.change_risk(_raw(spark, location, "change_files"))
 
 
+def repair_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """The next failure after every repair, and whether its error is the same."""
+    return telemetry.repair_outcomes(_raw(spark, location, "change_files"), failure_events(spark, location),
+                                     _lines(spark, location))
+
+
 def change_risk_summary(spark: SparkSession, location: str) -> DataFrame:
     """Repair changes per error type and risk level."""
     return telemetry.change_risk_summary(change_risk(spark, location))

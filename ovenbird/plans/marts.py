@@ -9,12 +9,12 @@ aggregate joined back on the group key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbird.functions.arithmetic import ratio, round_ratio
 from ovenbird.functions.dates import month_start, utc_date, utc_month_start
-from ovenbird.functions.labels import sentiment_bucket
+from ovenbird.functions.labels import REPUTATION_LABELS, reputation_tier, sentiment_bucket
 from ovenbird.functions.ratings import rating_tenths
 from ovenbird.operators.approx import approx_distinct
 from ovenbird.operators.joins import join_dimension
@@ -217,3 +217,35 @@ def transaction_preview(transactions: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` cleaned till lines by ID, then every other column,
     NULLs last; a distributed top-n, not a sort of the whole table."""
     return transactions.orderBy(*ascending_nulls_last(SILVER_TRANSACTION_COLUMNS)).limit(n)
+
+
+def supplier_scorecard(suppliers: DataFrame, franchises: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per supplier: the franchises it serves, their reviews and how many of
+    them have each reputation.
+
+    Reviews are reduced to one row per franchise first.  A franchise counts
+    once for a supplier, however often its row repeats.
+    """
+    def mean_rating(tenths: str, rated: str) -> Column:
+        return round_ratio(F.col(tenths), F.col(rated) * F.lit(10))
+
+    totals = reviews.groupBy("franchise_id").agg(
+        F.count(F.lit(1)).alias("_reviews"), F.sum(rating_tenths(F.col("star_rating"))).alias("_tenths"),
+        F.count("star_rating").alias("_rated"))
+    served = franchises.where(F.col("supplier_id").isNotNull()).select("supplier_id", "franchise_id").distinct()
+    tier = reputation_tier(mean_rating("_tenths", "_rated"))
+    tiers = ("strong_franchises", "mixed_franchises", "poor_franchises", "unreviewed_franchises")
+    scores = served.join(totals, "franchise_id", "left").withColumn("_tier", tier).groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("franchises_served"), F.sum("_reviews").alias("total_reviews"),
+        F.sum("_tenths").alias("_tenths"), F.sum("_rated").alias("_rated"),
+        *(F.count_if(F.col("_tier") == label).alias(c) for c, label in zip(tiers, REPUTATION_LABELS)))
+    rating = mean_rating("_tenths", "_rated")
+
+    def count(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0).cast("long")).alias(name)
+
+    return (suppliers.select("supplier_id", "supplier_name", "is_approved").distinct()
+            .join(scores, "supplier_id", "left")
+            .select("supplier_id", "supplier_name", "is_approved", count("franchises_served"),
+                    count("total_reviews"), rating.alias("avg_star_rating"),
+                    reputation_tier(rating).alias("reputation_tier"), *(count(c) for c in tiers)))

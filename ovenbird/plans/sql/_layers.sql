@@ -105,6 +105,23 @@ s_reviews AS (
              ELSE 'Negative' END AS sentiment_bucket
     FROM s_reviews_raw
 ),
+settled AS (
+    SELECT k.* EXCLUDE (rn) REPLACE (
+               CASE WHEN r.transactionID IS NULL THEN k.total_price ELSE r.totalPrice END AS total_price,
+               coalesce(CASE WHEN r.transactionID IS NULL THEN k.total_price ELSE r.totalPrice END
+                        <> quantity * unit_price, false) AS has_price_mismatch)
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY transaction_id
+              ORDER BY customer_id, franchise_id, transaction_ts NULLS LAST, transaction_date NULLS LAST,
+                       product NULLS LAST, quantity, unit_price, total_price NULLS LAST,
+                       payment_method NULLS LAST, card_number_masked NULLS LAST, has_price_mismatch) AS rn
+          FROM s_transactions) k
+    LEFT JOIN (SELECT * FROM till_receipts
+               QUALIFY row_number() OVER (PARTITION BY transactionID
+                                          ORDER BY arrived_at DESC, receipt_id DESC) = 1) r
+           ON r.transactionID = k.transaction_id
+    WHERE k.rn = 1
+),
 fact AS (
     SELECT t.transaction_id, t.transaction_date, t.transaction_ts, t.customer_id,
            c.full_name AS customer_name, c.country AS customer_country,

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ovenbird.functions.dates import iso_day, utc_date
+from ovenbird.functions.dates import iso_day, utc_date, whole_units
 from ovenbird.operators.joins import fits_broadcast
 from ovenbird.operators.tails import ATTEMPT_KEYS, tail_lines
 from ovenbird.session import spread
@@ -123,11 +123,10 @@ def first_claims(failures: DataFrame) -> DataFrame:
     side before its shuffle.
     """
     keyed = with_attempt_key(failures)
-    first = keyed.groupBy("attempt_key", "dag_id", "task_id", "claim_day").agg(
-        F.min(F.struct("ts", "event_id")).alias("_first"))
-    return first.select("attempt_key", "dag_id", "task_id", "claim_day",
-                        F.col("_first.event_id").alias("event_id"),
-                        F.col("_first.ts").alias("ts"))
+    first = keyed.groupBy("attempt_key").agg(
+        F.min(F.struct("ts", "event_id", "dag_id", "task_id", "claim_day")).alias("_first"))
+    return first.select("attempt_key", "_first.dag_id", "_first.task_id", "_first.claim_day",
+                        "_first.event_id", "_first.ts")
 
 
 def label_admissions(failures: DataFrame) -> DataFrame:
@@ -169,6 +168,27 @@ def admission_daily_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
+ALREADY_CLAIMED = "circuit_breaker_already_claimed"
+
+
+def dispatch_replay(failures: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Deliveries of failure events, replayed in the order they arrived.
+
+    The breaker claims by the day of processing: the first delivery of a job,
+    task and UTC day of arrival starts a repair, and later ones name the claim
+    as their reason.  An event delivered on two days can start two.
+    """
+    events = failures.select("event_id", "dag_id", "task_id", F.col("ts").alias("_failed_at"))
+    arrived = deliveries.join(events, "event_id").select(
+        F.col("delivery_id").alias("event_id"), F.col("arrived_at").alias("ts"), "dag_id", "task_id",
+        F.col("event_id").alias("_event"), "_failed_at")
+    return label_admissions(arrived).select(
+        F.col("event_id").alias("delivery_id"), F.col("_event").alias("event_id"), "dag_id", "task_id",
+        F.col("ts").alias("arrived_at"), "attempt_key", F.col("admitted").alias("started"),
+        F.when(~F.col("admitted"), F.lit(ALREADY_CLAIMED)).alias("reason"),
+        whole_units(F.col("_failed_at"), F.col("ts"), 1).alias("delay_seconds"))
+
+
 def failed_after_retry(failures: DataFrame) -> DataFrame:
     """Task runs whose automatic retry failed too (``exhausted``)."""
     return (failures.where(F.col("run_id").isNotNull())
@@ -294,6 +314,12 @@ def model_failure_hotspots(classified: DataFrame) -> DataFrame:
     return counts.withColumn("rank_in_type", F.rank().over(w))
 
 
+def lines_of(attempts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The log lines of the given attempts only."""
+    keys = attempts.select(*ATTEMPT_KEYS).distinct()
+    return lines.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(ATTEMPT_KEYS), "left_semi")
+
+
 def failure_triage(failures: DataFrame, lines: DataFrame, n: int = 300) -> DataFrame:
     """Admitted failures with their log tail size and diagnosis.
 
@@ -302,9 +328,7 @@ def failure_triage(failures: DataFrame, lines: DataFrame, n: int = 300) -> DataF
     admitted = label_admissions(failures).where(F.col("admitted")).select(
         "event_id", "attempt_key", *ATTEMPT_KEYS)
     admitted = spread(admitted)
-    keys = admitted.select(*ATTEMPT_KEYS).distinct()
-    wanted = lines.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(ATTEMPT_KEYS), "left_semi")
-    diagnosis = classify_tails(tail_lines(wanted, n)).select(
+    diagnosis = classify_tails(tail_lines(lines_of(admitted, lines), n)).select(
         *ATTEMPT_KEYS, F.size("tail").alias("tail_lines"), "error_type", "affected_model",
         "affected_column", "fixable", F.lit(True).alias("has_log"))
     joined = admitted.join(diagnosis, list(ATTEMPT_KEYS), "left")
@@ -366,3 +390,53 @@ def change_risk_summary(risk: DataFrame) -> DataFrame:
         F.sum("files_changed").alias("total_files"),
         F.sum("lines_changed").alias("total_lines"),
     ).withColumn("avg_lines", F.col("total_lines").cast("double") / F.col("changes"))
+
+
+# --------------------------------------------------------------------------
+# Repair follow-up
+# --------------------------------------------------------------------------
+
+def next_failures(failures: DataFrame) -> DataFrame:
+    """The last failure of every run, and the first later one of its job and
+    task: ``dag_id, task_id, run_id, repaired_failure_ts`` and ``next``, a
+    ``struct<ts, event_id, run_id, try_number>``.
+
+    A failure after a run's last one belongs to another run.  It is looked for
+    within the same UTC day, then among the first failures of later days, so a
+    task that fails all the time is split by day.
+    """
+    task = ["dag_id", "task_id"]
+    dated = failures.where(F.col("run_id").isNotNull()).select(
+        *task, "run_id", "ts", utc_date(F.col("ts")).alias("_day"),
+        F.struct("ts", "event_id", "run_id", "try_number").alias("_failure"))
+    # Latest first, so that the frame of later failures only ever grows.
+    later = (Window.partitionBy(*task, "_day").orderBy(-F.unix_micros("ts"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    runs = (dated.withColumn("_same_day", F.min("_failure").over(later))
+            .groupBy(*task, "run_id")
+            .agg(F.max_by(F.struct("ts", "_day", "_same_day"), "ts").alias("_last")))
+    days = dated.groupBy(*task, "_day").agg(F.min("_failure").alias("_first"))
+    days = days.select(*task, "_day", F.lead("_first").over(
+        Window.partitionBy(*task).orderBy("_day")).alias("_later_day"))
+    return (runs.select(*task, "run_id", "_last.*").join(days, [*task, "_day"])
+            .select(*task, "run_id", F.col("ts").alias("repaired_failure_ts"),
+                    F.coalesce("_same_day", "_later_day").alias("next")))
+
+
+def repair_outcomes(changes: DataFrame, failures: DataFrame, lines: DataFrame, n: int = 300) -> DataFrame:
+    """Every repair change and repaired run, with the next failure of its job
+    and task, and whether that one has the same error (``recurred``)."""
+    run = ["dag_id", "task_id", "run_id"]
+    repaired = changes.groupBy("change_id", *run).agg(F.min("error_type").alias("error_type"))
+    followed = spread(repaired.join(next_failures(failures), run, "left").select(
+        "change_id", *run, "error_type", "repaired_failure_ts", F.col("next.run_id").alias("next_run_id"),
+        F.col("next.ts").alias("next_failure_ts"), F.col("next.try_number").alias("_next_try")))
+    attempts = followed.where(F.col("next_run_id").isNotNull()).select(
+        "dag_id", F.col("next_run_id").alias("run_id"), "task_id", F.col("_next_try").alias("try_number"))
+    diagnosis = classify_failures(lines_of(attempts, lines), n).select(
+        "dag_id", "task_id", F.col("run_id").alias("next_run_id"), F.col("try_number").alias("_next_try"),
+        F.col("error_type").alias("next_error_type"))
+    return followed.join(diagnosis, ["dag_id", "task_id", "next_run_id", "_next_try"], "left").select(
+        "change_id", *run, "error_type", "repaired_failure_ts", "next_run_id", "next_failure_ts",
+        "next_error_type",
+        F.coalesce(F.col("next_error_type") == F.col("error_type"), F.lit(False)).alias("recurred"))

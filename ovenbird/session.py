@@ -66,14 +66,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def source_tag(source: str) -> str:
+    """A short name for an input location, to keep its state apart."""
+    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+
+
 def state_dir(spark: SparkSession, kind: str, name: str, source: str) -> str:
     """A folder under the shared root for one job's durable state.
 
     The source location is part of the name, so two inputs never share a sink,
     a checkpoint or a ledger.
     """
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/{kind}/{name}-{tag}"
+    return f"{shared_root(spark)}/{kind}/{name}-{source_tag(source)}"
 
 
 def checkpointed(df, eager: bool = True):

@@ -89,6 +89,22 @@ def validate_sources(spark: SparkSession, location: str,
         raise SchemaMismatch("raw schema check failed: " + "; ".join(problems))
 
 
+def sample_rows(tables: Mapping[str, DataFrame], n: int = 5) -> DataFrame:
+    """``n`` rows of every table (all, if it has fewer), each as one JSON object
+    with every column, NULLs included: ``table_name, sample_no, row_json``.
+
+    Spark reads only as many parts of a table as it takes to find ``n`` rows.
+    """
+    options = {"ignoreNullFields": "false", "timeZone": "UTC",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    rows = []
+    for name, df in tables.items():
+        samples = df.select(F.to_json(F.struct("*"), options)).take(n)
+        rows += [(name, i, row[0]) for i, row in enumerate(samples, 1)]
+    return next(iter(tables.values())).sparkSession.createDataFrame(
+        rows, "table_name string, sample_no int, row_json string")
+
+
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Describe tables: one row per table and column with its 1-based
     position, type, the table's row count and the column's NULL count.

@@ -45,6 +45,12 @@ CHANGE_FILES = (
     "path string, added bigint, removed bigint"
 )
 
+# Arrival records, written by the receiving side.
+TILL_RECEIPTS = (
+    "receipt_id bigint, transactionID bigint, arrived_at timestamp, totalPrice bigint"
+)
+EVENT_DELIVERIES = "delivery_id bigint, event_id bigint, arrived_at timestamp"
+
 # The JSON payload of a failure event on the bus.
 FAILURE_DETAIL = (
     "dag_id string, task_id string, run_id string, try_number string, log_url string"
@@ -61,6 +67,12 @@ DECLARED: dict[str, str] = {
     "change_files": CHANGE_FILES,
 }
 
+# Tables that say when rows of the others arrived.  A refresh needs none of them.
+ARRIVALS: dict[str, str] = {
+    "till_receipts": TILL_RECEIPTS,
+    "event_deliveries": EVENT_DELIVERIES,
+}
+
 # Declared columns a refresh can run without (the loyalty score is optional).
 OPTIONAL_COLUMNS: dict[str, frozenset[str]] = {
     "sales_customers": frozenset({"customer_loyalty_score"}),
@@ -69,4 +81,4 @@ OPTIONAL_COLUMNS: dict[str, frozenset[str]] = {
 
 def declared_schema(table: str) -> StructType:
     """The declared ``StructType`` of a raw table."""
-    return StructType.fromDDL(DECLARED[table])
+    return StructType.fromDDL((DECLARED | ARRIVALS)[table])

@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = ("sales_transactions", "sales_customers", "sales_franchises", "sales_suppliers",
-              "media_customer_reviews", "pipeline_events", "task_log_lines", "change_files")
+              "media_customer_reviews", "pipeline_events", "task_log_lines", "change_files",
+              "till_receipts", "event_deliveries")
 
 
 def duckdb_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:
