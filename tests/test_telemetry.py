@@ -110,3 +110,19 @@ def test_change_risk_thresholds(spark):
     assert got[2] == (3, 81, "needs_review", ["too_many_files", "too_many_lines"])
     assert got[3] == (1, 2, "needs_review", ["error_type_not_allowed", "disallowed_paths"])
     assert got[4] == (1, 0, "low_risk", [])
+
+
+def test_replayed_deliveries_claim_by_day_of_arrival(spark):
+    day = dt.datetime(2024, 3, 1, 23, 59)
+    failures = spark.createDataFrame(
+        [(1, day, "a#b", "c"), (2, day, "a", "b#c"), (3, day, "x", "y")],
+        "event_id long, ts timestamp, dag_id string, task_id string")
+    # Two jobs share a key, two deliveries tie, and one event comes again the next day, one before it failed.
+    deliveries = spark.createDataFrame(
+        [(12, 1, day), (11, 2, day), (13, 3, day - dt.timedelta(microseconds=1)),
+         (14, 3, day + dt.timedelta(minutes=2)), (15, 9, day)],
+        "delivery_id long, event_id long, arrived_at timestamp")
+    got = {r["delivery_id"]: (r["started"], r["reason"], r["delay_seconds"])
+           for r in telemetry.dispatch_replay(failures, deliveries).collect()}
+    assert got == {11: (True, None, 0), 12: (False, "circuit_breaker_already_claimed", 0),
+                   13: (True, None, -1), 14: (True, None, 120)}
