@@ -20,21 +20,27 @@ from ovenbird.llm.packing import pack
 from ovenbird.llm.pseudonyms import pseudonymise
 from ovenbird.llm.tokens import tokenizer_file
 from ovenbird.llm.toxicity import TOXIC_FROM, fit, toxicity_scores
+from ovenbird.operators.ranking import dedupe
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     model = fit(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity_scores(docs, model)
-    return scored.where(F.col("score") < TOXIC_FROM).select(*(F.col(f"`{c}`") for c in docs.columns))
+    scored = toxicity_scores(docs, model, into="_toxicity")
+    return scored.where(F.col("_toxicity") < TOXIC_FROM).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
+    """The document with the smallest id of every near-duplicate group.
+
+    A row that repeats another's id and text goes too.  Documents without an
+    id all stay, since no group can name them.
+    """
     groups = near_duplicates(docs, shingle=4, distance=4)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept")).distinct()
+    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    once = dedupe(named, ["doc_id", "text"], [F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))])
+    return once.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated to their source's target weight, in random order."""
-    return mix_sources(docs).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return mix_sources(docs, number="_copy").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ HASH_SEED = 42
 PIVOTS = np.random.default_rng(64).integers(0, 1 << 64, 16, dtype=np.uint64)
 # Fingerprints of one cell that are compared in one part.
 PART = 2000
+# Shingles of one text that are hashed at once.
+HASHED = 100_000
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -44,10 +46,11 @@ def simhash(text: str | None, shingle: int) -> int:
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])
     last = min(shingle, len(words)) - 1
-    hashes = b"".join([digest(joined[a:b], HASH_SEED)
-                       for a, b in zip(starts[:len(words) - last].tolist(), ends[last:].tolist())])
-    n = len(hashes) // 8
-    set_bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(n, 64).sum(0, dtype=np.int64)
+    n, ends, set_bits = len(words) - last, ends[last:], np.zeros(64, np.int64)
+    for k in range(0, n, HASHED):
+        hashes = b"".join([digest(joined[a:b], HASH_SEED)
+                           for a, b in zip(starts[k:k + HASHED].tolist(), ends[k:k + HASHED].tolist())])
+        set_bits += np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64).sum(0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * set_bits > n).tobytes(), "big", signed=True)
 
 

@@ -68,9 +68,10 @@ def uniform(*parts: Column) -> Column:
 
 
 def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None = None, power: float = 0.7,
-                epochs: float = 1.0, seed: int = 17) -> DataFrame:
+                epochs: float = 1.0, seed: int = 17, number: str = "copy") -> DataFrame:
     """The documents' own columns, each row as often as it is drawn, in random
-    order, with ``copy`` numbering a document's copies from 1.
+    order, with the column ``number`` counting a document's copies from 1; one
+    that has this name already is replaced.
 
     Documents without a source are a source of their own; a source without a
     given weight gets none.  Rows with the same id and text are drawn alike.
@@ -79,12 +80,12 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     entries = rates.agg(F.sum(F.size("_steps"))).first()[0] or 0
     if entries <= BROADCAST_ENTRIES:
         rates = F.broadcast(rates)
-    own = [c for c in documents.columns if c.lower() != "copy"]
+    own = [c for c in documents.columns if c.lower() != number.lower()]
     drawn = uniform(F.lit(seed), F.col("doc_id"), F.col("text").cast("string"))
     copies = F.col("_first") + F.size(F.filter("_steps", lambda p: p <= F.col("_u")))
     return (documents.select(*(F.col(f"`{c}`") for c in own), drawn.alias("_u"))
             .join(rates, F.col("source").cast("string").eqNullSafe(F.col("_source")))
             .withColumn("_n", copies).where(F.col("_n") > 0)
-            .select(*(F.col(f"`{c}`") for c in own), "_u", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
-            .withColumn("_at", F.xxhash64(F.lit(seed + 1), "_u", "copy"))
+            .select(*(F.col(f"`{c}`") for c in own), "_u", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias(number))
+            .withColumn("_at", F.xxhash64(F.lit(seed + 1), "_u", number))
             .repartition("_at").sortWithinPartitions("_at").drop("_u", "_at"))

@@ -138,8 +138,9 @@ def fit(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) ->
     return SubwordClassifier.train(rows["text"].combine_chunks(), np.asarray(rows["toxic"], np.int64))
 
 
-def toxicity_scores(documents: DataFrame, model: SubwordClassifier) -> DataFrame:
-    """``score`` (0 to 1) for every document, beside its own columns.
+def toxicity_scores(documents: DataFrame, model: SubwordClassifier, into: str = "score") -> DataFrame:
+    """A score (0 to 1) for every document in the column ``into``, beside its
+    own columns; one that has this name already is replaced.
 
     Null and empty texts get the score of a text that says nothing.
     """
@@ -148,7 +149,7 @@ def toxicity_scores(documents: DataFrame, model: SubwordClassifier) -> DataFrame
         for batch in batches:
             for part in text_slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(model.score(part.column("text")))], [*part.schema.names, "score"])
+                    [*part.columns, pa.array(model.score(part.column("text")))], [*part.schema.names, into])
 
-    kept = documents.drop("score").withColumn("text", F.col("text").cast("string"))
-    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
+    kept = documents.drop(into).withColumn("text", F.col("text").cast("string"))
+    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField(into, DoubleType())]))
