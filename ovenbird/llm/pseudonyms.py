@@ -29,8 +29,18 @@ SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?![\w]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+# Cards are looked for in whole runs of numbers, since a number beside a card
+# looks like one more group of its digits.  A run ends where other data begins.
+NUMBER = r"\d{1,19}+(?:-\d{1,19}+)*+(?![\w-])"
+OTHER = "|".join((EMAIL, DATE, SOCIAL, ADDRESS, PHONE))
+NUMBERS = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}}){NUMBER}(?: (?!{OTHER}){NUMBER})*+"
+FOUND = "|".join((EMAIL, SECRET, DATE, SOCIAL, ADDRESS, PHONE, NUMBERS))
+
+# Usual groups of card digits, which may start at any number of a run, and any
+# other grouping, read from the start of the run.
+CARD_GROUPS = (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13}",
+               r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}")
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-FOUND = "|".join((EMAIL, SECRET, DATE, SOCIAL, ADDRESS, PHONE, CARD))
 
 # Days from 1900-01-01 on that dates are permuted within, to 2099-11-12.
 DAY_HALVES = (250, 292)
@@ -105,6 +115,13 @@ def _card(found: Column, key: str) -> Column:
     return F.when(luhn_sum(digits) % 10 == 0, refill(found, F.concat(body, check.cast("string")))).otherwise(found)
 
 
+def _cards(found: Column, key: str) -> Column:
+    """A run of numbers with the card numbers in it replaced."""
+    grouped = (F.regexp_extract_all(found, F.lit(rf"(?<!\d)(?=({groups})(?!\d))"), F.lit(1)) for groups in CARD_GROUPS)
+    cards = F.concat(*grouped, F.regexp_extract_all(found, F.lit(CARD), F.lit(0)))
+    return F.aggregate(cards, found, lambda run, card: F.replace(run, card, _card(card, key)))
+
+
 def _phone(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
     moved = permute(F.substring(digits, -10, 5), F.substring(digits, -5, 5), 100_000, 100_000, key, "phone")
@@ -150,10 +167,8 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(found.rlike(r"^\d{3}-\d\d-\d{4}$"), _social(found, key))
             .when(found.rlike(r"^\d+(\.\d+){3}$"), _address(found, key))
             .when(found.rlike(rf"^(?:{PHONE})$"), _phone(found, key))
-            .when(found.rlike(rf"^(?:{CARD})$") & (luhn_sum(F.regexp_replace(found, r"\D", "")) % 10 == 0),
-                  _card(found, key))
             .when(found.rlike(r"^[0-9A-Fa-f]+$") & (F.length(found) >= 20), permute_letters(found, 6, key, "secret"))
-            .otherwise(found))
+            .otherwise(_cards(found, key)))
 
 
 def pseudonymise(documents: DataFrame, key: str, column: str = "text") -> DataFrame:

@@ -261,6 +261,26 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert found[90] is None and found[91] == ""
 
 
+# Made-up card numbers (in braces) beside other numbers; [ ] holds other personal data.
+BESIDE_CARDS = ["{4111 1111 1111 1111} 123", "{4111111111111111} 12/27", "qty 5 {4111111111111111}",
+                "{4845168114407329} [197.137.22.4]", "in 2027 {4111 1111 1111 1111}", "{4111-1111-1111-1111}-123",
+                "{3782 822463 10005} 1234", "{4111111111111111} {5500 0000 0000 0004} 7", "{4111111111111111} [7@example.com]",
+                "{4111111111111111} [2021-03-04]", "{41111111 11111111}", "token=[12345678901234567890]"]
+
+
+def test_cards_beside_other_numbers(spark):
+    rows = [(k, re.sub(r"[\[\]{}]", "", t)) for k, t in enumerate(BESIDE_CARDS)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for k, text in pseudonyms.pseudonymise(df, "key").collect():
+        private = re.findall(r"[\[{](.*?)[\]}]", BESIDE_CARDS[k])
+        assert not [p for p in private if p in text], text
+        rest = [re.escape(part) for part in re.split(r"[\[{].*?[\]}]", BESIDE_CARDS[k])]
+        assert re.fullmatch(r"[\w@. -]+".join(rest), text), text
+    alone = spark.createDataFrame([(0, "4111111111111111")], "doc_id long, text string")
+    same = pseudonyms.pseudonymise(alone.union(df.where("doc_id = 2")), "key").collect()
+    assert same[1]["text"] == "qty 5 " + same[0]["text"]
+
+
 def test_permutation_has_no_collisions(spark):
     halves = spark.range(7 * 11).select(F.floor(F.col("id") / 11).alias("l"), (F.col("id") % 11).alias("r"))
     moved = halves.select(pseudonyms.permute(F.col("l"), F.col("r"), 7, 11, "k", "t").alias("p")).select("p.*")
