@@ -22,9 +22,9 @@ ROUNDS = 10
 EMAIL = (r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9-])")
 SECRET = (r"(?<=(?i:token|secret|password|api_key|apikey|access_key) ?[=:] ?[\"']?)"
           r"(?:[0-9a-f]{20,128}|[0-9A-F]{20,128})(?![0-9A-Za-z])")
-DATE = (r"(?<![\w.-])(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
-        r"|(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)\d\d"
-        r"|(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])/(?:19|20)\d\d)(?![\w-])")
+DATE = (r"(?<![\w.-])(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?=T\d|(?![\w-]))"
+        r"|(?:(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)\d\d"
+        r"|(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])/(?:19|20)\d\d)(?![\w-]))")
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?![\w]|\.\d)"
@@ -42,8 +42,8 @@ CARD_GROUPS = (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}
                r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}")
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 
-# Days from 1900-01-01 on that dates are permuted within, to 2099-11-12.
-DAY_HALVES = (250, 292)
+# Days from 1900-01-01 on that dates are permuted within, to 2099-12-31.
+DAY_HALVES = (17, 4297)
 
 
 def _keyed(key: str, kind: str, turn: Column, value: Column) -> Column:

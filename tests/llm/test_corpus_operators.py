@@ -281,6 +281,16 @@ def test_cards_beside_other_numbers(spark):
     assert same[1]["text"] == "qty 5 " + same[0]["text"]
 
 
+def test_dates_of_timestamps_and_of_the_last_days(spark):
+    texts = ["at 2021-03-04T10:15:00Z", "at 2099-12-31", "at 1900-01-01", "at 2021-03-04Tx"]  # made up
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(pseudonyms.pseudonymise(df, "key").collect())
+    assert re.fullmatch(r"at \d{4}-\d\d-\d\dT10:15:00Z", found[0])
+    assert all(found[k] != texts[k] for k in range(3)) and found[3] == texts[3]
+    first, last = np.datetime64("1900-01-01"), np.datetime64("2099-12-31")
+    assert (last - first).astype(int) + 1 == np.prod(pseudonyms.DAY_HALVES)
+
+
 def test_permutation_has_no_collisions(spark):
     halves = spark.range(7 * 11).select(F.floor(F.col("id") / 11).alias("l"), (F.col("id") % 11).alias("r"))
     moved = halves.select(pseudonyms.permute(F.col("l"), F.col("r"), 7, 11, "k", "t").alias("p")).select("p.*")
