@@ -28,7 +28,10 @@ DATE = (r"(?<![\w.-])(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?![\w]|\.\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+# Country codes have one to three digits, and none begins another.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+PHONE = (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+         rf"|{COUNTRY}(?:[ .-]?\(0\))?(?:(?: (?!{EMAIL}|{DATE}|{SOCIAL}|{ADDRESS})|[.-])?\(?\d\)?){{7,12}})(?![\w-])")
 # Cards are looked for in whole runs of numbers, since a number beside a card
 # looks like one more group of its digits.  A run ends where other data begins.
 NUMBER = r"\d{1,19}+(?:-\d{1,19}+)*+(?![\w-])"
@@ -123,10 +126,15 @@ def _cards(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    digits = F.regexp_replace(found, r"\D", "")
-    moved = permute(F.substring(digits, -10, 5), F.substring(digits, -5, 5), 100_000, 100_000, key, "phone")
-    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-    return refill(found, F.concat(country, _digits(moved["l"], 5), _digits(moved["r"], 5)))
+    """The country code stays, and a zero in brackets after it."""
+    country = F.regexp_extract(found, rf"^(?:{COUNTRY}(?:[ .-]?\(0\))?)?", 0)
+    own = F.substr(found, F.length(country) + 1)
+    digits = F.regexp_replace(own, r"\D", "")
+    size = F.length(digits)
+    cut = F.floor(size / 2).cast("int")
+    moved = permute(F.substr(digits, F.lit(1), cut), F.substr(digits, cut + 1, size - cut),
+                    F.pow(F.lit(10), cut), F.pow(F.lit(10), size - cut), key, "phone")
+    return F.concat(country, refill(own, F.concat(_digits(moved["l"], cut), _digits(moved["r"], size - cut))))
 
 
 def _social(found: Column, key: str) -> Column:

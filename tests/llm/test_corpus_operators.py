@@ -291,6 +291,20 @@ def test_dates_of_timestamps_and_of_the_last_days(spark):
     assert (last - first).astype(int) + 1 == np.prod(pseudonyms.DAY_HALVES)
 
 
+def test_phone_numbers_of_other_countries(spark):
+    # Made-up numbers; the last three rows are one number.
+    texts = ["+49 30 12345678", "+33 1 23 45 67 89", "+44 20 7946 0958", "+353 1 234 5678", "+49 (30) 123456",
+             "+33 1 23 45 67 89 197.137.22.4", "+1 (136) 555-7479", "+11365557479", "(136) 555-7479"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(pseudonyms.pseudonymise(df, "key").collect())
+    for k, text in enumerate(texts[:5]):
+        country = text.split()[0]
+        assert found[k] != text and found[k].startswith(country + " ")
+        assert re.sub(r"\d", "9", found[k]) == re.sub(r"\d", "9", text)
+    assert found[5].startswith(found[1] + " ") and "137.22" not in found[5]
+    assert len({re.sub(r"\D", "", found[k])[-10:] for k in (6, 7, 8)}) == 1 and found[8] != texts[8]
+
+
 def test_permutation_has_no_collisions(spark):
     halves = spark.range(7 * 11).select(F.floor(F.col("id") / 11).alias("l"), (F.col("id") % 11).alias("r"))
     moved = halves.select(pseudonyms.permute(F.col("l"), F.col("r"), 7, 11, "k", "t").alias("p")).select("p.*")
