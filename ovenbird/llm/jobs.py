@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird.llm.archives import read_archives, write_archives
+from ovenbird.llm.collocations import collocations
 from ovenbird.llm.common import read_table
 from ovenbird.llm.fingerprints import near_duplicates
 from ovenbird.llm.id_files import read_id_files, write_id_files
@@ -96,3 +97,8 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return nearest(read_table(spark, location, "embeddings"), F.col("vec_id") % 50 == 0, n=5)
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of two or three words that mark each language most."""
+    return collocations(read_table(spark, location, "documents"))
