@@ -156,8 +156,8 @@ def test_encoder_forgets_and_stays_right(monkeypatch):
     texts = ["".join(draw.choices("aB'sS tT.,;-12 éÜß\n\t<|>́Σς×\x0b", k=draw.randint(0, 60))) for _ in range(3000)]
     monkeypatch.setattr("ovenbird.llm.tokens.REMEMBERED", 20_000)
     encoder = Encoder(tokenizer_file())
-    for first in range(0, 3000, 500):
-        part = texts[first:first + 500]
+    for first in range(0, 3000, 200):
+        part = texts[first:first + 200]
         ids, counts = encoder.encode(pa.array(part))
         expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in part]
         assert counts.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
