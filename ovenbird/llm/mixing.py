@@ -83,9 +83,11 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     own = [c for c in documents.columns if c.lower() != number.lower()]
     drawn = uniform(F.lit(seed), F.col("doc_id"), F.col("text").cast("string"))
     copies = F.col("_first") + F.size(F.filter("_steps", lambda p: p <= F.col("_u")))
-    return (documents.select(*(F.col(f"`{c}`") for c in own), drawn.alias("_u"))
-            .join(rates, F.col("source").cast("string").eqNullSafe(F.col("_source")))
+    # The documents' own columns travel as one, so that none can clash with a step's.
+    return (documents.select(F.struct(*(F.col(f"`{c}`") for c in own)).alias("_document"), drawn.alias("_u"),
+                             F.col("source").cast("string").alias("_from"))
+            .join(rates, F.col("_from").eqNullSafe(F.col("_source")))
             .withColumn("_n", copies).where(F.col("_n") > 0)
-            .select(*(F.col(f"`{c}`") for c in own), "_u", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias(number))
-            .withColumn("_at", F.xxhash64(F.lit(seed + 1), "_u", number))
-            .repartition("_at").sortWithinPartitions("_at").drop("_u", "_at"))
+            .select("_document", "_u", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+            .withColumn("_at", F.xxhash64(F.lit(seed + 1), "_u", "_copy"))
+            .repartition("_at").sortWithinPartitions("_at").select("_document.*", F.col("_copy").alias(number)))

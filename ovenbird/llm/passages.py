@@ -25,13 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.llm.common import positions, split_words, text_slices
+from ovenbird.llm.common import positions, split_words, stored, text_slices
 
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
-# Bytes of text for each part that hashes are dealt to.
-PART_BYTES = 24_000_000
+# Bytes of text in a block, and for each part that hashes are dealt to.
+BLOCK_BYTES, PART_BYTES = 4_000_000, 24_000_000
 NO_ID = np.iinfo(np.int64).max
 
 BLOCKS = "block long, doc_ids array<bigint>, texts array<string>"
@@ -92,7 +92,7 @@ def in_blocks(documents: DataFrame) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in text_slices(batch, "text", 4_000_000):
+            for part in text_slices(batch, "text", BLOCK_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block]), pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                      pa.array([part.column("text").to_pylist()], pa.list_(pa.string()))],
@@ -200,7 +200,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     parts = max(1, -(-size // PART_BYTES))
-    blocks = in_blocks(documents)
+    # Stored, since every pass must find the same texts in a block.
+    blocks = stored(in_blocks(documents), "blocks")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):

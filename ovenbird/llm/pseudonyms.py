@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenbird.llm.common import unused
+
 ROUNDS = 10
 
 EMAIL = (r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9-])")
@@ -186,9 +188,10 @@ def pseudonymise(documents: DataFrame, key: str, column: str = "text") -> DataFr
     """
     text = F.col(f"`{column}`").cast("string")
     own = [F.col(f"`{c}`") for c in documents.columns]
-    matches = F.transform("_found", lambda m: pseudonym(m, key))
+    found = unused(documents.columns, "found")
+    matches = F.transform(found, lambda m: pseudonym(m, key))
     joined = F.array_join(F.flatten(F.zip_with(
         F.split(text, FOUND, -1), matches, lambda gap, m: F.array(gap, F.coalesce(m, F.lit(""))))), "")
-    replaced = F.when(F.size("_found") > 0, joined).otherwise(text).alias(column)
-    return (documents.select(*own, F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)).alias("_found"))
+    replaced = F.when(F.size(found) > 0, joined).otherwise(text).alias(column)
+    return (documents.select(*own, F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)).alias(found))
             .select(*(replaced if c == column else F.col(f"`{c}`") for c in documents.columns)))

@@ -239,6 +239,20 @@ def test_repeated_passages_match_brute_force(documents, texts, empty):
     assert passages.remove_repeats(empty).count() == 0
 
 
+def test_repeats_are_found_when_rows_change_their_order(spark, texts, monkeypatch):
+    """A part that is computed again can bring its rows in another order."""
+    def shuffled(batches):
+        rows = pa.Table.from_batches(list(batches))
+        yield from rows.take(np.random.default_rng().permutation(len(rows))).combine_chunks().to_batches()
+
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 2000)
+    rows = [(k, f"{k} " + t) for k, t in enumerate([texts[10]] * 40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).mapInArrow(shuffled, "doc_id long, text string")
+    gone = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeats(df).collect()}
+    n_words = len(WORD.findall(texts[10]))
+    assert gone == {0: 0} | {k: n_words for k in range(1, 40)}
+
+
 # Made-up personal data in the formats that real texts use.
 PRIVATE = ["jo.doe7@mail.example.com", "+1 (136) 555-7479", "4111 1111 1111 1111", "123-45-6789", "233.254.104.120",
            "2020-02-29", "29.02.2020", "02/29/2020"]

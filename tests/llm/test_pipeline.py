@@ -13,8 +13,10 @@ import corpus_pipeline
 from ovenbird.llm.common import stored
 
 SCHEMA = ("doc_id long, text string, source string, n_chars long, "
-          "score string, copy string, component_id string, fingerprint string")
-OWN = ("own score", "own copy", "own component", "own fingerprint")
+          "score string, copy string, component_id string, fingerprint string, "
+          "_n int, _found int, _copy int, _kept int, _toxicity int, row string, found string, toxicity string")
+OWN = ("own score", "own copy", "own component", "own fingerprint", 1, 2, 3, 4, 5, "own row", "own found", "own toxicity")
+CLASHING = ("score", "copy", "component_id", "fingerprint", "_n", "_found", "_copy", "_kept", "_toxicity", "row", "found", "toxicity")
 INSULTS = ["grumblefot", "snarkwhistle", "blatherskite"]  # made up for the test
 COPIED, NEAR, REPEATED, TOXIC = (500, 501, 502), (600, 601), 700, range(800, 830)
 
@@ -38,7 +40,7 @@ def texts():
 def docs(spark, texts):
     rows = [(k, t, "abc"[k % 3] if k % 7 else None, None if t is None else len(t), *OWN) for k, t in texts.items()]
     rows += [r for r in rows if r[0] == REPEATED]
-    rows.append((None, "a text without an id " * 3, "a", 63, *OWN))
+    rows += [(None, "a text without an id " * 3, "a", 63, *OWN)] * 2
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
@@ -60,7 +62,7 @@ def ids(df):
 def test_stages_keep_the_columns_of_documents(spark, docs, folder, name, stage):
     out = stage(spark, docs, folder)
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in docs.schema]
-    assert {tuple(r) for r in out.select("score", "copy", "component_id", "fingerprint").distinct().collect()} == {OWN}
+    assert {tuple(r) for r in out.select(*CLASHING).distinct().collect()} == {OWN}
     assert stage(spark, docs.limit(0), folder).count() == 0
 
 
