@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.llm.common import read_table, stored
+from ovenbird.llm.common import read_table, stored, unused
 from ovenbird.llm.fingerprints import near_duplicates
 from ovenbird.llm.jobs import PACKED_END, pseudonym_key
 from ovenbird.llm.mixing import mix_sources
@@ -20,27 +20,29 @@ from ovenbird.llm.packing import pack
 from ovenbird.llm.pseudonyms import pseudonymise
 from ovenbird.llm.tokens import tokenizer_file
 from ovenbird.llm.toxicity import TOXIC_FROM, fit, toxicity_scores
-from ovenbird.operators.ranking import dedupe
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     model = fit(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity_scores(docs, model, into="_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_FROM).select(*(F.col(f"`{c}`") for c in docs.columns))
+    score = unused(docs.columns, "toxicity")
+    return toxicity_scores(docs, model, into=score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group.
+    """One document of every near-duplicate group: that with the smallest id.
 
-    A row that repeats another's id and text goes too.  Documents without an
-    id all stay, since no group can name them.
+    Rows are numbered first and grouped by number, so every row is judged by
+    its own text, also where ids are null or repeated.
     """
-    groups = near_duplicates(docs, shingle=4, distance=4)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
-    once = dedupe(named, ["doc_id", "text"], [F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))])
-    return once.unionByName(docs.where(F.col("doc_id").isNull()))
+    row = unused(docs.columns, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    ids = rows.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=4, distance=4)
+    first = F.min_by("row", F.struct(F.col("id").isNull(), "id", "row"))
+    kept = stored(groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+                  .groupBy("component_id").agg(first.alias("row")), "kept-rows")
+    return rows.join(kept.select(F.col("row").alias(row)), row, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated to their source's target weight, in random order."""
-    return mix_sources(docs, number="_copy").select(*(F.col(f"`{c}`") for c in docs.columns))
+    number = unused(docs.columns, "copy")
+    return mix_sources(docs, number=number).drop(number)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
