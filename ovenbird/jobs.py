@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.plans import (gold, identity, learning, lineage, marts, quality, refresh, settlement, silver,
                             telemetry)
-from ovenbird.plans.layers import REPORTING_DATE, Models, franchise_sales, silver_layer
+from ovenbird.plans.layers import REPORTING_DATE, Models, franchise_sales, published_columns, silver_columns
 from ovenbird.session import source_tag, state_dir
-from ovenbird.sources.bronze import (profile_tables, read_source, sample_rows, schema_report, table_path,
+from ovenbird.sources.bronze import (profile_tables, read_source, sample_rows, scan_sources, schema_report, table_path,
                                      validate_sources)
 from ovenbird.sources.schemas import ARRIVALS, DECLARED
 from ovenbird.sources.sinks import insert_if_absent, namespace_for, write_quarantine
@@ -238,17 +238,17 @@ def silver_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 def gold_quality_report(spark: SparkSession, location: str) -> DataFrame:
     """The twenty gold checks."""
-    return quality.gold_quality_report(Models(spark, location))
+    return quality.gold_quality_report(Models(spark, location).for_checks())
 
 
 def unique_key_violations(spark: SparkSession, location: str) -> DataFrame:
     """Repeated keys of every unique check."""
-    return quality.unique_key_violations(Models(spark, location))
+    return quality.unique_key_violations(Models(spark, location).for_checks())
 
 
 def null_key_counts(spark: SparkSession, location: str) -> DataFrame:
     """NULL counts of every not-null check."""
-    return quality.null_key_counts(Models(spark, location))
+    return quality.null_key_counts(Models(spark, location).for_checks())
 
 
 def accepted_value_violations(spark: SparkSession, location: str) -> DataFrame:
@@ -258,7 +258,7 @@ def accepted_value_violations(spark: SparkSession, location: str) -> DataFrame:
 
 def referential_orphans(spark: SparkSession, location: str) -> DataFrame:
     """Child keys without a parent, per relationship check."""
-    return quality.referential_orphans(Models(spark, location))
+    return quality.referential_orphans(Models(spark, location).for_checks())
 
 
 def mart_reconciliation(spark: SparkSession, location: str) -> DataFrame:
@@ -286,9 +286,10 @@ def table_samples(spark: SparkSession, location: str) -> DataFrame:
 
 
 def bronze_schema_validation(spark: SparkSession, location: str) -> DataFrame:
-    """Declared versus stored schema of every raw table; a missing or mistyped
-    required column stops the run."""
+    """Declared versus stored schema of every raw table, each read once with
+    its declared schema; a missing or mistyped required column stops the run."""
     validate_sources(spark, location)
+    scan_sources(spark, location)
     return schema_report(spark, location)
 
 
@@ -414,10 +415,10 @@ def failure_type_model(spark: SparkSession, location: str) -> DataFrame:
 
 def missing_column_context(spark: SparkSession, location: str) -> DataFrame:
     """Upstream relations of each missing-column failure and whether they hold
-    the missing column."""
-    return lineage.missing_column_context(
-        classify_failures(spark, location), silver_layer(spark, location),
-        {name: spark.read.parquet(table_path(location, name)) for name in refresh.SILVER_SOURCES})
+    the missing column.  Raw columns are those stored, whatever is declared."""
+    raw = {name: spark.read.parquet(table_path(location, name)).columns for name in refresh.SILVER_SOURCES}
+    return lineage.missing_column_context(classify_failures(spark, location), raw | silver_columns(spark),
+                                          published_columns(spark))
 
 
 # -------------------------------------------------------------- streaming

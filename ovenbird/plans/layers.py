@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.plans import gold, silver
+from ovenbird.session import spread
 from ovenbird.sources.bronze import read_source
-from ovenbird.sources.sinks import publish_table
+from ovenbird.sources.schemas import declared_schema
+from ovenbird.sources.sinks import namespace_for, publish_table
 
 SILVER_MODELS = ("silver_customers", "silver_franchises", "silver_suppliers",
                  "silver_transactions", "silver_customer_reviews")
@@ -23,17 +27,26 @@ FACT_MARTS = ("gold_franchise_performance", "gold_customer_ltv", "gold_product_p
 REPORTING_DATE = dt.date(2025, 1, 1)
 
 
-def silver_layer(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """The five silver relations over the raw tables at ``location``."""
-    return {
-        "silver_customers": silver.silver_customers(read_source(spark, location, "sales_customers")),
-        "silver_franchises": silver.silver_franchises(read_source(spark, location, "sales_franchises")),
-        "silver_suppliers": silver.silver_suppliers(read_source(spark, location, "sales_suppliers")),
-        "silver_transactions": silver.silver_transactions(
-            read_source(spark, location, "sales_transactions")),
-        "silver_customer_reviews": silver.silver_customer_reviews(
-            read_source(spark, location, "media_customer_reviews")),
-    }
+SILVER_SOURCES: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
+    "silver_customers": (silver.silver_customers, "sales_customers"),
+    "silver_franchises": (silver.silver_franchises, "sales_franchises"),
+    "silver_suppliers": (silver.silver_suppliers, "sales_suppliers"),
+    "silver_transactions": (silver.silver_transactions, "sales_transactions"),
+    "silver_customer_reviews": (silver.silver_customer_reviews, "media_customer_reviews"),
+}
+
+
+def silver_columns(spark: SparkSession) -> dict[str, list[str]]:
+    """Columns of the silver relations, told by the declared raw schemas."""
+    return {name: build(spark.createDataFrame([], declared_schema(source))).columns
+            for name, (build, source) in SILVER_SOURCES.items()}
+
+
+def published_columns(spark: SparkSession) -> dict[str, list[str]]:
+    """Columns of every model as it is stored now; models never stored are
+    left out."""
+    tables = {name: f"{namespace_for(name.split('_')[0])}.{name}" for name in SILVER_MODELS + GOLD_MODELS}
+    return {name: spark.table(table).columns for name, table in tables.items() if spark.catalog.tableExists(table)}
 
 
 def franchise_sales(spark: SparkSession, location: str) -> DataFrame:
@@ -55,11 +68,7 @@ class Models(Mapping):
             return read_source(spark, location, name)
 
         self._definitions: dict[str, Callable[[], DataFrame]] = {
-            "silver_customers": lambda: silver.silver_customers(raw("sales_customers")),
-            "silver_franchises": lambda: silver.silver_franchises(raw("sales_franchises")),
-            "silver_suppliers": lambda: silver.silver_suppliers(raw("sales_suppliers")),
-            "silver_transactions": lambda: silver.silver_transactions(raw("sales_transactions")),
-            "silver_customer_reviews": lambda: silver.silver_customer_reviews(raw("media_customer_reviews")),
+            **{name: partial(lambda build, source: build(raw(source)), *reads) for name, reads in SILVER_SOURCES.items()},
             "gold_dim_customers": lambda: gold.gold_dim_customers(self["silver_customers"]),
             "gold_dim_suppliers": lambda: gold.gold_dim_suppliers(self["silver_suppliers"]),
             "gold_dim_franchises": lambda: gold.gold_dim_franchises(self["silver_franchises"],
@@ -73,6 +82,7 @@ class Models(Mapping):
                                                                         self["silver_franchises"]),
         }
         self._built: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
         self._sales: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -93,9 +103,22 @@ class Models(Mapping):
             self._sales = gold.franchise_sales(self["silver_transactions"], self["silver_franchises"])
         return self._sales
 
+    def keep(self, name: str) -> None:
+        """Store a relation for this run, so that all that read it clean it once."""
+        if name not in self._stored:
+            self._built[name] = spread(self[name])
+            self._stored.add(name)
+
+    def for_checks(self) -> Mapping[str, DataFrame]:
+        """All models, with the fact's lines in place of the fact.  Joining the
+        customers never adds or removes a line, so checks on keys find the same
+        without a shuffle of all lines."""
+        return ChainMap({"gold_fact_sales": self.sales()}, self)
+
     def publish(self, name: str, namespace: str) -> int:
         """Store one model as ``namespace.name``; return its row count."""
         self._built[name], rows = publish_table(self[name], namespace, name)
+        self._stored.add(name)
         if name == "gold_fact_sales":
             self._sales = self._built[name]
         return rows

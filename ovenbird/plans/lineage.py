@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,34 +46,35 @@ def _layer(relation: str) -> str:
     return "bronze"
 
 
-def missing_column_context(classified: DataFrame, silver: Mapping[str, DataFrame],
-                           raw: Mapping[str, DataFrame]) -> DataFrame:
+def missing_column_context(classified: DataFrame, upstream: Mapping[str, Sequence[str]],
+                           published: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per missing-column failure and upstream relation of its model:
-    the relation's layer, whether it has the missing column, and the column
-    names it does have.
+    the relation's layer, whether it has the missing column, the column names
+    it does have, and those of the failing model as it was last stored (NULL
+    if never), which show a column that was only renamed.
 
-    Relation columns come from the relations' own schemas; the lineage and
-    schema tables are a few hundred rows and are broadcast.
+    The lineage and schema tables are a few hundred rows and are broadcast.
     """
     spark = classified.sparkSession
-    schemas = {**{k: v.columns for k, v in raw.items()},
-               **{k: v.columns for k, v in silver.items()},
-               "gold_fact_sales": list(FACT_COLUMNS)}
+    schemas = {"gold_fact_sales": list(FACT_COLUMNS), **upstream}
     lineage = spark.createDataFrame(
         [(m, up, _layer(up)) for m, ups in UPSTREAM.items() for up in ups],
         "affected_model string, upstream_relation string, upstream_layer string")
     columns = spark.createDataFrame(
-        [(rel, cols) for rel, cols in schemas.items()],
+        [(rel, list(cols)) for rel, cols in schemas.items()],
         "upstream_relation string, upstream_columns array<string>")
+    shapes = spark.createDataFrame([(model, list(cols)) for model, cols in published.items()],
+                                   "affected_model string, model_columns array<string>")
     failures = classified.where(F.col("error_type") == "missing_column").select(
         "dag_id", "run_id", "task_id", "try_number", "affected_model",
         F.col("affected_column").alias("missing_column"))
     joined = (failures.join(F.broadcast(lineage), "affected_model", "left")
-              .join(F.broadcast(columns), "upstream_relation", "left"))
+              .join(F.broadcast(columns), "upstream_relation", "left")
+              .join(F.broadcast(shapes), "affected_model", "left"))
     return joined.select(
         "dag_id", "run_id", "task_id", "try_number", "affected_model", "missing_column",
         "upstream_relation", "upstream_layer",
         F.when(F.col("upstream_relation").isNotNull(),
                F.coalesce(F.array_contains("upstream_columns", F.col("missing_column")),
                           F.lit(False))).alias("column_exists"),
-        "upstream_columns")
+        "upstream_columns", "model_columns")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.operators.checks import ERROR, REPORT_SCHEMA, quality_report
 from ovenbird.plans.layers import FACT_MARTS, GOLD_MODELS, REPORTING_DATE, SILVER_MODELS, Models
-from ovenbird.plans.lineage import downstream
+from ovenbird.plans.lineage import UPSTREAM, downstream
 from ovenbird.plans.quality import GOLD_CHECKS, SILVER_CHECKS
 from ovenbird.sources.bronze import validate_sources
 from ovenbird.sources.sinks import ISOLATED_TARGET, namespace_for, publish_view
@@ -44,7 +44,7 @@ def _publish(models: Models, names: Collection[str], namespace: str, parallelism
 
 def _checked(models: Models, checks: tuple, selected: Collection[str]) -> list:
     chosen = [c for c in checks if c.model in selected]
-    return quality_report(models, chosen).collect() if chosen else []
+    return quality_report(models.for_checks(), chosen).collect() if chosen else []
 
 
 def publish_silver(models: Models, target: str, schema: str, selected: Collection[str] = SILVER_MODELS) -> None:
@@ -63,6 +63,9 @@ def publish_gold(models: Models, target: str, schema: str, selected: Collection[
     """Replace the selected gold tables in full: dimensions, fact and reviews
     first, then the marts that read the stored fact."""
     counts: dict[str, int] = {}
+    for name in SILVER_MODELS:
+        if sum(name in UPSTREAM[model] for model in selected) > 1:
+            models.keep(name)
     for wave in ([m for m in GOLD_MODELS if m not in FACT_MARTS], FACT_MARTS):
         names = [name for name in wave if name in selected]
         for name in names:

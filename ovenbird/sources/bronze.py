@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.sources.schemas import DECLARED, OPTIONAL_COLUMNS, declared_schema
+from ovenbird.sources.parts import check_new_parts, part_types
+from ovenbird.sources.schemas import ARRIVALS, DECLARED, OPTIONAL_COLUMNS, declared_schema
 
 
 class SchemaMismatch(RuntimeError):
@@ -22,12 +24,10 @@ def table_path(location: str, name: str) -> str:
 
 def found_types(spark: SparkSession, location: str, name: str) -> dict[str, str]:
     """Columns that every part file of a table stores, with their types.
-    Parts are looked at one by one, because a merged schema would hide a
-    column that one part lacks.  Only footers are read."""
+    Only footers are read."""
     table = spark.read.parquet(table_path(location, name))
-    files = table.inputFiles()
-    parts = [table] if len(files) < 2 else [spark.read.parquet(file) for file in files]
-    found = [{f.name: f.dataType.simpleString() for f in part.schema} for part in parts]
+    found = list(part_types(spark, table.inputFiles()).values()) \
+        or [{f.name: f.dataType.simpleString() for f in table.schema}]
     return {c: t for c, t in found[0].items() if all(f.get(c) == t for f in found)}
 
 
@@ -46,11 +46,21 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     declared optional column that is absent from the files reads as NULL; a
     missing or mistyped required one raises ``SchemaMismatch``.
     """
-    path = table_path(location, name)
-    stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
-    if problems := mismatches(name, stored):
+    check_source(spark, location, name)
+    return spark.read.schema(declared_schema(name)).parquet(table_path(location, name))
+
+
+def check_source(spark: SparkSession, location: str, name: str) -> None:
+    """Stop if any part file of a table lacks a required column or stores it
+    with another type."""
+    table = spark.read.parquet(table_path(location, name))
+    problems = mismatches(name, {f.name: f.dataType.simpleString() for f in table.schema})
+    files = table.inputFiles()
+    if not problems and len(files) > 1:
+        problems = check_new_parts(spark, location, name, (DECLARED | ARRIVALS)[name], files,
+                                   lambda types: mismatches(name, types))
+    if problems:
         raise SchemaMismatch("raw schema check failed: " + "; ".join(problems))
-    return spark.read.schema(declared_schema(name)).parquet(path)
 
 
 def schema_report(spark: SparkSession, location: str,
@@ -84,9 +94,18 @@ def validate_sources(spark: SparkSession, location: str,
                      tables: Iterable[str] = tuple(DECLARED)) -> None:
     """Stop a refresh before it reads rows when a required column is missing
     or mistyped."""
-    problems = [p for name in tables for p in mismatches(name, found_types(spark, location, name))]
-    if problems:
-        raise SchemaMismatch("raw schema check failed: " + "; ".join(problems))
+    for name in tables:
+        check_source(spark, location, name)
+
+
+def scan_sources(spark: SparkSession, location: str, tables: Iterable[str] = tuple(DECLARED)) -> dict[str, int]:
+    """Read every row of the tables with their declared schemas, once, and
+    return the number of rows.  A value that cannot be read as declared stops
+    the scan."""
+    counts = [read_source(spark, location, name).agg(
+        F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows"),
+        F.array(*(F.count(f"`{f.name}`") for f in declared_schema(name))).alias("values")) for name in tables]
+    return {row["name"]: row["rows"] for row in reduce(DataFrame.unionByName, counts).collect()}
 
 
 def sample_rows(tables: Mapping[str, DataFrame], n: int = 5) -> DataFrame:

@@ -111,6 +111,34 @@ def test_schema_validation(spark, sf001, tmp_path):
         validate_sources(spark, broken, ["sales_franchises"])
 
 
+def test_every_part_file_is_checked(spark, sf001, tmp_path):
+    folder = str(tmp_path / "parts")
+    for name in DECLARED:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    customers = spark.read.parquet(f"{sf001}/sales_customers.parquet")
+    customers.write.mode("append").parquet(f"{folder}/sales_customers.parquet")
+    assert jobs.silver_customers(spark, folder).where("email_address is not null").count() > 0
+    # A part that lands later and lacks a column stops every reader, also one that read the table before.
+    customers.drop("email_address").write.mode("append").parquet(f"{folder}/sales_customers.parquet")
+    for job in (jobs.silver_customers, jobs.gold_refresh, jobs.bronze_schema_validation):
+        with pytest.raises(SchemaMismatch, match="email_address"):
+            job(spark, folder)
+    report = jobs.missing_column_context(spark, folder).collect()
+    assert report and all(r["upstream_columns"] for r in report if r["upstream_relation"])
+
+
+def test_context_shows_the_stored_shape_of_the_failing_model(spark, sf001):
+    jobs.gold_dim_franchises(spark, sf001)
+    shapes = {r["affected_model"]: r["model_columns"] for r in jobs.missing_column_context(spark, sf001).collect()}
+    stored = {m: spark.table(f"{m.split('_')[0]}.{m}").columns for m, shape in shapes.items() if shape}
+    assert stored and all(shapes[m] == columns for m, columns in stored.items())
+
+
+def test_key_checks_skip_the_customer_join(spark, sf001):
+    plan = jobs.referential_orphans(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "customer_name" not in plan
+
+
 def test_table_profile_counts(spark, sf001):
     import duckdb
 
