@@ -9,17 +9,19 @@ what was stored or reported.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenbird.plans import (gold, identity, learning, lineage, marts, quality, refresh, settlement, silver,
-                            telemetry)
+from ovenbird.plans import (baskets, gold, history, identity, increments, learning, lineage, marts, quality,
+                            refresh, settlement, silver, telemetry)
 from ovenbird.plans.layers import REPORTING_DATE, Models, franchise_sales, published_columns, silver_columns
 from ovenbird.session import source_tag, state_dir
 from ovenbird.sources.bronze import (profile_tables, read_source, sample_rows, scan_sources, schema_report, table_path,
                                      validate_sources)
 from ovenbird.sources.schemas import ARRIVALS, DECLARED
 from ovenbird.sources.sinks import insert_if_absent, namespace_for, write_quarantine
-from ovenbird.streaming import incremental
+from ovenbird.streaming import deliveries, incremental
 
 
 def _raw(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -442,3 +444,51 @@ def failure_admission_stream(spark: SparkSession, location: str) -> DataFrame:
     """Streaming circuit breaker: one admitted failure per attempt key."""
     return incremental.failure_admission_stream(spark, location)
 
+
+
+# ---------------------------------------------------- history and increments
+
+# When the marts were last refreshed before the new till lines came.
+LAST_REFRESH = dt.datetime(2024, 12, 1, 6, tzinfo=dt.timezone.utc)
+
+
+def incremental_sales_marts(spark: SparkSession, location: str) -> DataFrame:
+    """The stored sales marts after new, late and corrected lines; only months
+    with such lines are rewritten."""
+    models = Models(spark, location)
+    models.publish("gold_product_performance", namespace_for("gold"))
+    return increments.refresh_scorecard(models.sales(), _raw(spark, location, "till_receipts"), LAST_REFRESH,
+                                        state_dir(spark, "marts", "franchise_performance", location))
+
+
+def customer_status_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every customer's recency status and value segment over time, merged into
+    the stored history."""
+    return history.merge_history(Models(spark, location).sales(), REPORTING_DATE,
+                                 state_dir(spark, "history", "customer_status", location))
+
+
+def point_in_time_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Every till line with what was known of its customer and franchise."""
+    return history.point_in_time_sales(settled_transactions(spark, location), customer_status_history(spark, location),
+                                       silver_customer_reviews(spark, location))
+
+
+def customer_survival_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Share of customers still buying after each number of days, per country."""
+    return history.survival_curve(silver_transactions(spark, location), silver_customers(spark, location), REPORTING_DATE)
+
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    """Products bought on the same day, with support, confidence and lift."""
+    return baskets.products_bought_together(silver_transactions(spark, location))
+
+
+def dispatch_claims_stream(spark: SparkSession, location: str) -> DataFrame:
+    """One repair claim per job, task and day of processing, with expiry."""
+    return deliveries.dispatch_claims_stream(spark, location)
+
+
+def failure_delivery_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Failures matched with their deliveries, and those never delivered."""
+    return deliveries.failure_delivery_stream(spark, location)
