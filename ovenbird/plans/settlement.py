@@ -19,10 +19,12 @@ from ovenbird.functions.cleaning import price_mismatch
 from ovenbird.functions.dates import SECONDS_PER_DAY, month_start, utc_date, whole_units
 from ovenbird.functions.labels import threshold_label
 from ovenbird.plans.silver import SILVER_TRANSACTION_COLUMNS
-from ovenbird.sources.sinks import publish_table
+from ovenbird.session import shared_root
+from ovenbird.sources.parted import part_folders, read_parts, replace_parts
 
 LINE_COLUMNS = SILVER_TRANSACTION_COLUMNS[1:]
-LEDGERS = "ledgers"
+# Transaction IDs that one stored part of the ledger spans.
+ID_RANGE = 10_000_000
 
 # Days from which a late line belongs to the next band.
 DELAY_BANDS = (1, 7, 30)
@@ -66,13 +68,36 @@ def settled(ledger: DataFrame) -> DataFrame:
             .select(*SILVER_TRANSACTION_COLUMNS))
 
 
+def ledger_root(spark: SparkSession, name: str) -> str:
+    """Where the ledger ``name`` is stored."""
+    return f"{shared_root(spark)}/ledgers/{name}"
+
+
 def merge_into_ledger(spark: SparkSession, name: str, transactions: DataFrame, receipts: DataFrame) -> DataFrame:
     """Merge till lines and receipts into the stored ledger ``name`` and return
-    its settled lines.  The table is replaced only when the merge is written."""
-    parts = entries(transactions, receipts)
-    if spark.catalog.tableExists(f"{LEDGERS}.{name}"):
-        parts.append(spark.table(f"{LEDGERS}.{name}"))
-    return settled(publish_table(merged(parts), LEDGERS, name)[0])
+    its settled lines.
+
+    Entries are stored by ranges of transaction IDs.  Only ranges whose entries
+    change are rewritten, and the ledger moves on in one step when all of them
+    are written, so a merge that stops anywhere leaves it as it was.
+    """
+    root, incoming = ledger_root(spark, name), merged(entries(transactions, receipts))
+    schema = incoming.schema
+    part = F.floor(F.col("transaction_id") / F.lit(ID_RANGE)).cast("string")
+
+    def checksums(ledger: DataFrame) -> DataFrame:
+        return ledger.groupBy(part.alias("part")).agg(F.bit_xor(F.xxhash64("transaction_id", "line", "receipt")).alias("sum"))
+
+    if part_folders(spark, root):
+        stored = read_parts(spark, root, schema)
+        incoming = merged([incoming, stored])
+        known = {r["part"]: r["sum"] for r in checksums(stored).collect()}  # one row a range
+        touched = [r["part"] for r in checksums(incoming).collect() if known.get(r["part"]) != r["sum"]]
+        if touched:
+            replace_parts(incoming.where(part.isin(touched)), root, part, touched)
+    else:
+        replace_parts(incoming, root, part, [])
+    return settled(read_parts(spark, root, schema))
 
 
 def late_transaction_report(raw: DataFrame, receipts: DataFrame, bands: Sequence[int] = DELAY_BANDS) -> DataFrame:

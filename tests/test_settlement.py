@@ -6,9 +6,15 @@ import datetime as dt
 import json
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from ovenbird import jobs
+from ovenbird.plans import settlement
 from ovenbird.plans.settlement import merge_into_ledger
 from ovenbird.plans.silver import silver_transactions
+from ovenbird.sources import parted
+from ovenbird.sources.parted import part_folders
 from ovenbird.sources.schemas import SALES_TRANSACTIONS, TILL_RECEIPTS
 
 SOLD = dt.datetime(2024, 5, 1, 9)
@@ -45,6 +51,30 @@ def test_ledger_ignores_order_and_repeats(spark):
     assert merge(steps, [], []) == want
 
 
+def test_small_merge_leaves_other_ranges_and_a_broken_one_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(settlement, "ID_RANGE", 10)
+    name = f"test_{uuid.uuid4().hex}"
+    root = settlement.ledger_root(spark, name)
+
+    def merge(lines):
+        return merge_into_ledger(spark, name, silver_transactions(spark.createDataFrame(lines, SALES_TRANSACTIONS)),
+                                 spark.createDataFrame([], TILL_RECEIPTS))
+
+    merge([line(k, 10) for k in range(1, 60)])
+    before = part_folders(spark, root)
+    assert merge([line(25, 10)]).count() == 59 and part_folders(spark, root) == before
+    assert merge([line(25, 8), line(71, 10)]).count() == 60
+    after = part_folders(spark, root)
+    assert {p for p in after if after[p] != before.get(p)} == {"2", "7"}
+
+    rows = spark.range(3).select(F.col("id").alias("transaction_id"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(parted, "LISTED", "no schema at all")
+        with pytest.raises(Exception):
+            parted.replace_parts(rows, root, F.lit("2"), ["2"])
+    assert part_folders(spark, root) == after and merge([]).count() == 60
+
+
 def test_samples_equal_rows_of_their_table(spark, odd):
     rows = jobs.table_samples(spark, odd).collect()
     assert len({r["table_name"] for r in rows}) == 10
