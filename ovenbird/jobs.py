@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenbird.plans import (baskets, gold, history, identity, increments, learning, lineage, marts, quality,
-                            refresh, settlement, silver, telemetry)
+from ovenbird.plans import (baskets, drift, gold, history, identity, increments, learning, lineage, marts,
+                            neighbours, quality, refresh, settlement, silver, telemetry)
 from ovenbird.plans.layers import REPORTING_DATE, Models, franchise_sales, published_columns, silver_columns
 from ovenbird.session import source_tag, state_dir
 from ovenbird.sources.bronze import (profile_tables, read_source, sample_rows, scan_sources, schema_report, table_path,
@@ -492,3 +492,17 @@ def dispatch_claims_stream(spark: SparkSession, location: str) -> DataFrame:
 def failure_delivery_stream(spark: SparkSession, location: str) -> DataFrame:
     """Failures matched with their deliveries, and those never delivered."""
     return deliveries.failure_delivery_stream(spark, location)
+
+
+def neighbour_customer_overlap(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated customers that franchises of one district share."""
+    return neighbours.neighbour_customer_overlap(silver_transactions(spark, location), silver_franchises(spark, location))
+
+
+def column_drift_report(spark: SparkSession, location: str) -> DataFrame:
+    """Columns whose values moved from one month to the next, told from stored
+    monthly summaries."""
+    return drift.column_drift(
+        [("sales_transactions", _raw(spark, location, "sales_transactions"), "dateTime", ("quantity", "unitPrice", "totalPrice")),
+         ("silver_customer_reviews", silver_customer_reviews(spark, location), "review_date", ("star_rating", "review_char_length"))],
+        state_dir(spark, "summaries", "columns", location))

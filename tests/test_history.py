@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ovenbird import jobs
-from ovenbird.plans import baskets, gold, history, increments
+from ovenbird.plans import baskets, drift, gold, history, increments, neighbours
 from ovenbird.sources.parted import part_folders
 from ovenbird.sources.schemas import EVENT_DELIVERIES, TILL_RECEIPTS
 
@@ -145,3 +145,43 @@ def test_failures_meet_their_deliveries(spark, landing):
     assert len(found) == len(got) and all(r["delivered"] == (r["delivery_id"] is not None) for r in got)
     assert {e[:3] for e in expected if e[1] is not None or e[3]} <= found <= {e[:3] for e in expected}
     assert rows(jobs.failure_delivery_stream(spark, folder)) == sorted(map(tuple, got), key=str)
+
+
+# ---------------------------------------------------------------- sketches
+
+def exact_distance(one, other):
+    points = sorted(set(one) | set(other))
+    share = lambda values, x: sum(v <= x for v in values) / len(values)
+    return max(abs(share(one, x) - share(other, x)) for x in points)
+
+
+def test_drift_is_told_from_stored_summaries(spark, tmp_path):
+    draw = random.Random(2)
+    months = {1: [draw.gauss(10, 3) for _ in range(3000)], 2: [draw.gauss(10.4, 3) for _ in range(2500)],
+              3: [draw.gauss(14, 3) for _ in range(2000)], 5: [1.0] * 40, 6: [None] * 30, 7: [2.0] * 10}
+    every = [(dt.datetime(2024, m, 1 + k % 28, tzinfo=dt.timezone.utc), v, k % 3 if m != 2 else None)
+             for m, values in months.items() for k, v in enumerate(values)]
+    schema, root = "at timestamp, price double, number int", str(tmp_path / "drift")
+    watched = lambda rows: [("made_up", spark.createDataFrame(rows + [(None, 5.0, 1)], schema), "at", ("price", "number"))]
+    drift.column_drift(watched([r for r in every if r[0].month < 5]), root)
+    before = part_folders(spark, root)
+    got = {(r["column_name"], r["month"].month): r for r in drift.column_drift(watched(every), root).collect()}
+    after = part_folders(spark, root)
+    assert {p for p in after if after[p] != before.get(p)} == {f"made-up-2024-0{m}" for m in (5, 6, 7)} and len(got) == 12
+    for m in (2, 3):
+        distance = exact_distance(months[m - 1], months[m])
+        assert abs(got["price", m]["distance"] - distance) < 0.02 and got["price", m]["moved"] == (distance > 0.1)
+    assert [got["price", m]["distance"] for m in (1, 5, 6, 7)] == [None] * 4
+    assert [got["price", m]["moved"] for m in (1, 5, 6, 7)] == [False, False, True, True]
+    assert got["number", 2]["null_share"] == 1 and got["number", 2]["moved"] and got["number", 3]["moved"]
+
+
+def test_overlap_of_many_customers_is_near(spark):
+    lines = spark.range(60_000).select(F.col("id").alias("customer_id"), F.lit(1).alias("franchise_id")).unionByName(
+        spark.range(40_000, 90_000).select(F.col("id").alias("customer_id"), F.lit(2).alias("franchise_id")))
+    places = spark.createDataFrame([(1, "Town", "Mill"), (2, "Town", "Mill"), (2, "Town", "Mill"), (3, "Town", "Mill"), (4, None, "Mill")],
+                                   "franchise_id int, city string, district string")
+    found = {(r[2], r[3]): r[4:] for r in neighbours.neighbour_customer_overlap(lines, places).collect()}
+    assert set(found) == {(1, 2), (1, 3), (2, 3)}
+    assert abs(found[1, 2][0] - 20_000) < 4_500 and abs(found[1, 2][1] - 90_000) < 4_500
+    assert found[1, 3][0] == found[2, 3][0] == 0 and abs(found[1, 3][1] - 60_000) < 3_000
