@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.plans import (baskets, drift, gold, history, identity, increments, learning, lineage, marts,
-                            neighbours, quality, refresh, settlement, silver, telemetry)
+                            neighbours, quality, refresh, settlement, silver, telemetry, templates)
 from ovenbird.plans.layers import REPORTING_DATE, Models, franchise_sales, published_columns, silver_columns
 from ovenbird.session import source_tag, state_dir
 from ovenbird.sources.bronze import (profile_tables, read_source, sample_rows, scan_sources, schema_report, table_path,
@@ -506,3 +506,8 @@ def column_drift_report(spark: SparkSession, location: str) -> DataFrame:
         [("sales_transactions", _raw(spark, location, "sales_transactions"), "dateTime", ("quantity", "unitPrice", "totalPrice")),
          ("silver_customer_reviews", silver_customer_reviews(spark, location), "review_date", ("star_rating", "review_char_length"))],
         state_dir(spark, "summaries", "columns", location))
+
+
+def log_message_templates(spark: SparkSession, location: str) -> DataFrame:
+    """Message templates of failed attempts' logs, with counts per error type."""
+    return templates.log_message_templates(_lines(spark, location), classify_failures(spark, location))

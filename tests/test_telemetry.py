@@ -3,9 +3,14 @@ log classification and change risk."""
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from ovenbird import jobs
 from ovenbird.plans import telemetry
+from ovenbird.plans.templates import template
 from ovenbird.sources.schemas import CHANGE_FILES, PIPELINE_EVENTS, TASK_LOG_LINES
 
 T0 = dt.datetime(2024, 3, 1, 1, 0, 0)
@@ -126,3 +131,24 @@ def test_replayed_deliveries_claim_by_day_of_arrival(spark):
            for r in telemetry.dispatch_replay(failures, deliveries).collect()}
     assert got == {11: (True, None, 0), 12: (False, "circuit_breaker_already_claimed", 0),
                    13: (True, None, -1), 14: (True, None, 120)}
+
+
+def test_message_templates(spark, sf001):
+    """Every message has one template, which fits it and says something."""
+    made_up = {"read  12 rows of silver.sales in 3s": "read <*> rows of <*> in <*>", "a/b c_d x": "a/b c_d x",
+               "column `a_b` is gone.": "column <*> is gone.", "  ": "", "Done.": "Done."}
+    df = spark.createDataFrame([(m,) for m in made_up], "m string")
+    assert {r["m"]: r["t"] for r in df.withColumn("t", template(F.col("m"))).collect()} == made_up
+
+    found = jobs.log_message_templates(spark, sf001).collect()
+    lines = jobs._lines(spark, sf001).distinct().where(F.trim("message") != "")
+    said = [r["message"] for r in lines.select("message").distinct().collect()]
+    assert sum(r["line_count"] for r in found) == lines.count()
+    assert len({r["template"] for r in found}) <= max(100, len(said) // 20)
+    for r in found:
+        words, example = r["template"].split(" "), [w for w in r["example_message"].split(" ") if w]
+        assert len(words) == len(example) and all(t in ("<*>", w) for t, w in zip(words, example))
+        plain = [t for t, w in zip(words, example) if not re.search("[0-9]", w)]
+        assert 2 * sum(t != "<*>" for t in plain) >= len(plain) and r["attempts"] <= r["line_count"]
+    types = {r["error_type"]: r["n"] for r in jobs.classify_failures(spark, sf001).groupBy("error_type").agg(F.count("*").alias("n")).collect()}
+    assert all(r["attempts"] <= types[r["error_type"]] for r in found)
