@@ -52,9 +52,15 @@ def unused(columns: Iterable[str], name: str) -> str:
     return name
 
 
+def arrow_uri(uri: str) -> str:
+    """A path named as Hadoop names it, as Arrow names it: local files have no
+    scheme, and every Hadoop client of S3 is the same store."""
+    return re.sub("^s3[an]://", "s3://", re.sub("^file:/+", "/", uri))
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder named as Hadoop names it."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", uri))
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8_000_000

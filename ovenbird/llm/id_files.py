@@ -29,8 +29,8 @@ from ovenbird.llm.tokens import encoder
 MAGIC = int.from_bytes(b"IDSEFANO", "little")
 SAMPLE = 256
 FOOTER = 64
-# Ids read at once.
-READ_IDS = 2_000_000
+# Ids and documents read at once.
+READ_IDS, READ_DOCUMENTS = 2_000_000, 4096
 
 WRITTEN = "file string, n_documents long, n_ids long"
 READ = "doc_id long, start long, n_tokens long, ids binary"
@@ -87,13 +87,20 @@ class EliasFano:
         window = int.from_bytes(self.low[first // 8:(first + self.low_bits + 7) // 8].tobytes(), "little")
         return high << self.low_bits | window >> first % 8 & (1 << self.low_bits) - 1
 
-    def all(self) -> np.ndarray:
-        """Every number of the list."""
-        places = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.count]
-        high = (places - np.arange(self.count)).astype(np.uint64) << np.uint64(self.low_bits)
-        low = np.unpackbits(self.low, count=self.count * self.low_bits, bitorder="little")
-        shifts = np.uint64(1) << np.arange(self.low_bits, dtype=np.uint64)
-        return high | (low.reshape(self.count, self.low_bits) * shifts).sum(axis=1, dtype=np.uint64)
+    def between(self, first: int, last: int) -> np.ndarray:
+        """Numbers ``first`` to ``last - 1``, read from the nearest stored
+        place before them to the next one after."""
+        if last <= first:
+            return np.zeros(0, np.int64)
+        begin, after = int(self.samples[first // SAMPLE]), -(-last // SAMPLE)
+        end = int(self.samples[after]) // 8 + 1 if after < len(self.samples) else len(self.high)
+        places = np.flatnonzero(np.unpackbits(self.high[begin // 8:end], bitorder="little")) + begin // 8 * 8
+        places = places[places >= begin][first % SAMPLE:][:last - first]
+        high = (places - np.arange(first, last)) << self.low_bits
+        bit = first * self.low_bits
+        low = np.unpackbits(self.low[bit // 8:-(-last * self.low_bits // 8)], bitorder="little")
+        low = low[bit % 8:][:(last - first) * self.low_bits].reshape(last - first, self.low_bits)
+        return high | (low * (1 << np.arange(self.low_bits))).sum(axis=1, dtype=np.int64)
 
 
 class IdFile:
@@ -109,9 +116,10 @@ class IdFile:
         self.keys = EliasFano.from_bytes(self.source.read_at(ends - keys, keys))
         self.ends = EliasFano.from_bytes(self.source.read_at(size - FOOTER - ends, ends))
 
-    def doc_ids(self) -> list[int | None]:
-        known = self.keys.all().astype(np.int64) + self.base
-        return [None] * self.without_id + known.tolist()
+    def doc_ids(self, first: int, last: int) -> list[int | None]:
+        """Ids of some documents; those without one come first."""
+        known = self.keys.between(max(0, first - self.without_id), max(0, last - self.without_id)) + self.base
+        return [None] * (last - first - len(known)) + known.tolist()
 
     def ids(self, start: int, end: int) -> np.ndarray:
         data = self.source.read_at((end - start) * self.width, start * self.width)
@@ -177,19 +185,19 @@ def read_id_files(folder: str, written: DataFrame) -> DataFrame:
         for batch in batches:
             for name, first in zip(batch.column("file").to_pylist(), batch.column("first").to_pylist()):
                 file = IdFile(files, f"{path}/{name}")
-                ends, doc_ids = file.ends.all().astype(np.int64), file.doc_ids()
                 row = 0
                 while row < file.count:
-                    begin = int(ends[row - 1]) if row else 0
-                    last = max(row + 1, int(np.searchsorted(ends, begin + READ_IDS, side="right")))
-                    ids = file.ids(begin, int(ends[last - 1])).astype("<u4")
-                    cuts = np.concatenate([[begin], ends[row:last]]) - begin
+                    begin = file.ends.select(row - 1) if row else 0
+                    ends = file.ends.between(row, min(file.count, row + READ_DOCUMENTS))
+                    n = max(1, int(np.searchsorted(ends, begin + READ_IDS, side="right")))
+                    ids = file.ids(begin, int(ends[n - 1])).astype("<u4")
+                    cuts = np.concatenate([[begin], ends[:n]]) - begin
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(doc_ids[row:last], pa.int64()),
+                        pa.array(file.doc_ids(row, row + n), pa.int64()),
                         pa.array(cuts[:-1] + begin + first),
                         pa.array(np.diff(cuts)),
                         pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                     ], names=["doc_id", "start", "n_tokens", "ids"])
-                    row = last
+                    row += n
 
     return placed.repartition(max(1, written.count())).mapInArrow(read, READ)

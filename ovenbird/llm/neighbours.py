@@ -101,6 +101,11 @@ class Tree:
 
 def cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Cosines in double precision, on the vectors as given."""
+    def scaled(v: np.ndarray) -> np.ndarray:
+        """Multiplied by a power of two, which loses no digit and keeps squares finite."""
+        return np.ldexp(v, -np.frexp(np.abs(v).max(axis=-1, keepdims=True))[1])
+
+    vectors, query = scaled(vectors), scaled(query)
     lengths = np.sqrt((vectors * vectors).sum(1)) * np.sqrt((query * query).sum())
     return (vectors * query).sum(1) / lengths
 
@@ -148,10 +153,10 @@ def nearest(embeddings: DataFrame, is_query: Column, n: int = 5, target: float =
                      "vectors")
     count, queries = entries.agg(F.count(F.lit(1)), F.count_if("asked")).first()
 
-    def sample(size: int, of: int) -> Column:
-        return F.pmod(F.xxhash64("entry"), F.lit(1_000_000)) < F.lit(1_000_000 * size / max(1, of))
+    def sample(size: int, of: int, seed: int) -> Column:
+        return F.pmod(F.xxhash64("entry", F.lit(seed)), F.lit(1_000_000)) < F.lit(1_000_000 * size / max(1, of))
 
-    fitted = entries.where(sample(FIT_SAMPLE, count)).select("entry", "vector").toPandas().sort_values("entry")
+    fitted = entries.where(sample(FIT_SAMPLE, count, 1)).select("entry", "vector").toPandas().sort_values("entry")
     tree = Tree(0)
     if len(fitted):
         tree = Tree.fit(unit(matrix(fitted["vector"])), np.random.default_rng(5), iter(range(1 << 30)))
@@ -166,7 +171,7 @@ def nearest(embeddings: DataFrame, is_query: Column, n: int = 5, target: float =
         place, "entry long, ids array<bigint>, vector array<double>, asked boolean, leaf int"), "leaves")
     held = {r["leaf"]: (r["rows"], r["ids"]) for r in placed.groupBy("leaf").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.size("ids")).alias("ids")).collect()}
-    trial = placed.where("asked").where(sample(CALIBRATION_QUERIES, queries)).select("entry", "vector").toPandas()
+    trial = placed.where("asked").where(sample(CALIBRATION_QUERIES, queries, 2)).select("entry", "vector").toPandas()
     visits = calibrate(placed, trial, tree, n, target)
 
     def leaves(vector: np.ndarray) -> list[int]:

@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ovenbird.llm import archives, fingerprints, id_files, mixing, neighbours, packing, passages, pseudonyms, repetition
-from ovenbird.llm.common import open_folder
+from ovenbird.llm.common import arrow_uri, open_folder
 from ovenbird.llm.tokens import Encoder, tokenizer_file
-from ovenbird.llm.toxicity import SubwordClassifier, toxicity_scores
+from ovenbird.llm.toxicity import TOXIC_FROM, SubwordClassifier, toxicity_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, score string"
@@ -97,7 +98,7 @@ def test_id_files_round_trip(documents, texts, empty, spark):
         before += r["n_tokens"]
     files, path = open_folder(folder)
     file = id_files.IdFile(files, f"{path}/{written.orderBy('file').first()['file']}")
-    assert [file.document(k).tolist() for k in range(file.count)] == [expected[d] for d in file.doc_ids()]
+    assert [file.document(k).tolist() for k in range(file.count)] == [expected[d] for d in file.doc_ids(0, file.count)]
     assert id_files.read_id_files(*id_files.write_id_files(empty, tokenizer_file(), 1)).count() == 0
     odd = spark.createDataFrame([(None, "a"), (5, "b"), (5, None), (-7, "c")], "doc_id long, text string")
     assert id_files.read_id_files(*id_files.write_id_files(odd, tokenizer_file(), 1)).count() == 4
@@ -106,7 +107,10 @@ def test_id_files_round_trip(documents, texts, empty, spark):
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 0], [5, 5, 900_000_000_000], list(range(0, 90_000, 7))])
 def test_elias_fano_select(values):
     coded = id_files.EliasFano.from_bytes(id_files.EliasFano.of(np.array(values, np.int64)).to_bytes())
-    assert coded.all().tolist() == values
+    assert coded.between(0, len(values)).tolist() == values
+    for first, last in [(0, 1), (255, 257), (300, 900), (len(values) - 3, len(values))]:
+        if 0 <= first < last <= len(values):
+            assert coded.between(first, last).tolist() == values[first:last]
     assert [coded.select(i) for i in range(0, len(values), 11)] == values[::11]
 
 
@@ -126,6 +130,13 @@ def test_archives_round_trip(spark, monkeypatch):
     assert archives.read_archives(*archives.write_archives(df.limit(0), "2024-01-01T00:00:00Z")).count() == 0
 
 
+@pytest.mark.parametrize("uri, expected", [
+    ("file:/a/b", "/a/b"), ("file:///a/b", "/a/b"), ("/a/b", "/a/b"), ("s3a://bucket/a", "s3://bucket/a"), ("s3n://bucket/a", "s3://bucket/a"),
+    ("hdfs://host:8020/a", "hdfs://host:8020/a"), ("gs://bucket/a", "gs://bucket/a"), ("viewfs://c/a", "viewfs://c/a")])
+def test_paths_are_named_for_arrow(uri, expected):
+    assert arrow_uri(uri) == expected
+
+
 def test_zip64_directory(tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     with zipfile.ZipFile(tmp_path / "a.zip", "w") as file:
@@ -201,6 +212,12 @@ def test_repetition_rules(documents, texts, empty):
         row = rows[3 * k]
         assert (row["n_words"], row["word_chars"]) == (len(words), sum(map(len, words)))
         assert row["n_dup_lines"] == len(lines) - len(set(lines))
+        assert row["n_symbols"] == sum(c in "#*$%&|<>" for c in text or "")
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)} if len(words) < 2000 else None
+        if repeated is not None:
+            assert row["n_repeat_words"] == len(repeated)
+            assert row["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
     assert rows[3 * 5]["kept"] and not rows[0]["kept"] and not rows[3 * texts.index("x y z " * 40)]["kept"]
     assert repetition.quality_rules(empty).count() == 0
 
@@ -216,6 +233,20 @@ def test_simhash_components_match_brute_force(documents, texts, empty):
     assert fingerprints.near_duplicates(empty).count() == 0
 
 
+def slow_fingerprint(text, size):
+    """Bit by bit, from the hash of every shingle."""
+    lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+    words = WORD.findall(lower)
+    shingles = [" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_match_their_definition(texts):
+    for text in [*texts[:-4], texts[-2], "Ab cD É é AB", "\x0b a\x0cb \x1c"]:
+        assert fingerprints.simhash(text, 4) % (1 << 64) == slow_fingerprint(text, 4)
+
+
 def test_links_in_divided_cells(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "PART", 20)
     draw = np.random.default_rng(4)
@@ -336,6 +367,8 @@ def test_toxicity_finds_unseen_misspellings(spark, empty):
     misspelt = ["grumblefott", "snarkwhisttle", "blatherskitee"]
     scores = model.score(pa.array([text(k % 2, misspelt) for k in range(100)]))
     assert np.mean(scores[1::2, None] > scores[::2]) > 0.95  # ranks toxic above clean
+    blatant = [" ".join(draw.choices(misspelt, k=12) + draw.choices(clean, k=6)) for _ in range(20)]
+    assert (model.score(pa.array(blatant)) >= TOXIC_FROM).all()
     rows = spark.createDataFrame([(1, None, "a", "b"), (2, "", "a", "b")], SCHEMA)
     assert all(0 <= r["score"] <= 1 for r in toxicity_scores(rows, model).collect())
     assert toxicity_scores(empty, model).count() == 0
