@@ -3,8 +3,8 @@ log classification and change risk."""
 
 from __future__ import annotations
 
-import re
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
