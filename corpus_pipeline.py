@@ -20,6 +20,7 @@ from ovenbird.llm.packing import pack
 from ovenbird.llm.pseudonyms import pseudonymise
 from ovenbird.llm.tokens import tokenizer_file
 from ovenbird.llm.toxicity import TOXIC_FROM, fit, toxicity_scores
+from ovenbird.operators.ranking import dedupe
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,17 +33,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every near-duplicate group: that with the smallest id.
 
-    Rows are numbered first and grouped by number, so every row is judged by
-    its own text, also where ids are null or repeated.
+    Rows are grouped by a key of their id and text, so every row is judged by
+    its own text, also where ids are null or repeated.  Rows equal in both are
+    one.
     """
-    row = unused(docs.columns, "row")
-    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
-    ids = rows.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
-    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=4, distance=4)
-    first = F.min_by("row", F.struct(F.col("id").isNull(), "id", "row"))
-    kept = stored(groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
-                  .groupBy("component_id").agg(first.alias("row")), "kept-rows")
-    return rows.join(kept.select(F.col("row").alias(row)), row, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    key = unused(docs.columns, "key")
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    ids = rows.select(F.col(key).alias("key"), F.col("doc_id").alias("id")).distinct()
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), shingle=4, distance=4) \
+        .select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min_by("key", F.struct(F.col("id").isNull(), "id", "key"))
+    kept = stored(groups.join(ids, "key").groupBy("component_id").agg(first.alias("key")), "kept-rows")
+    once = dedupe(rows, [key, "doc_id", "text"], [F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))])
+    return once.join(kept.select(F.col("key").alias(key)), key, "left_semi").drop(key)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
