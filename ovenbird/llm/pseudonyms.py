@@ -14,6 +14,8 @@ addresses and keys are permuted in place, the even positions against the odd.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,15 +44,21 @@ NUMBERS = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}}){NUMBER}(?: (?!{OTHER}){NUMBER})*+
 FOUND = "|".join((EMAIL, SECRET, DATE, SOCIAL, ADDRESS, PHONE, NUMBERS))
 
 # Usual groups of card digits, which may start at any number of a run, and any
-# other grouping, read from the start of the run.
+# other grouping, read from the start of what lies between those.
 CARD_GROUPS = (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13}",
                r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}")
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+MARKED_CARD = "|".join(rf"{letter}\d+(?:[ -][A-E]?\d+){{{more}}}" for more, letter in enumerate("ABCDE"))
 
 # Days from 1900-01-01 on that dates are permuted within, to 2099-12-31.
 DAY_HALVES = (17, 4297)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _keyed(key: str, kind: str, turn: Column, value: Column) -> Column:
     """48 bits of a keyed hash."""
     text = F.concat_ws("|", F.lit(key), F.lit(kind), turn.cast("string"), value.cast("string"), F.lit(key))
@@ -62,8 +70,8 @@ def permute(left: Column, right: Column, a: Column | int, b: Column | int, key:
     a, b = (F.lit(m).cast("long") if isinstance(m, int) else m.cast("long") for m in (a, b))
 
     def turn(halves: Column, k: Column) -> Column:
-        moved = (halves["l"] + _keyed(key, kind, k, halves["r"])) % a
-        return F.struct(moved.alias("l"), ((halves["r"] + _keyed(key, kind, -k, moved)) % b).alias("r"))
+        return _once((halves["l"] + _keyed(key, kind, k, halves["r"])) % a, lambda moved: F.struct(
+            moved.alias("l"), ((halves["r"] + _keyed(key, kind, -k, moved)) % b).alias("r")))
 
     start = F.struct(left.try_cast("long").alias("l"), right.try_cast("long").alias("r"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS // 2)), start, turn)
@@ -82,9 +90,8 @@ def permute_letters(text: Column, letters: int, key: str, kind: str) -> Column:
                 .when(c.between("A", "Z"), within("A", letters)).otherwise(c))
 
     def turn(state: Column, k: Column) -> Column:
-        other = half(state, (k + 1) % 2)
-        return F.transform(state, lambda c, i: F.when(
-            i % 2 == k % 2, shifted(c, _keyed(key, kind, k * 1000 + i, other))).otherwise(c))
+        return _once(half(state, (k + 1) % 2), lambda other: F.transform(state, lambda c, i: F.when(
+            i % 2 == k % 2, _once(_keyed(key, kind, k * 1000 + i, other), lambda by: shifted(c, by))).otherwise(c)))
 
     return F.array_join(F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.split(text, ""), turn), "")
 
@@ -92,8 +99,8 @@ def permute_letters(text: Column, letters: int, key: str, kind: str) -> Column:
 def refill(shape: Column, digits: Column) -> Column:
     """``shape`` with its digits replaced, in order, by ``digits``."""
     before = lambda i: F.length(F.regexp_replace(F.substr(shape, F.lit(1), i + 1), r"\D", ""))
-    return F.array_join(F.transform(F.split(shape, ""), lambda c, i: F.when(
-        c.between("0", "9"), F.substr(digits, before(i), F.lit(1))).otherwise(c)), "")
+    return _once(digits, lambda own: F.array_join(F.transform(F.split(shape, ""), lambda c, i: F.when(
+        c.between("0", "9"), F.substr(own, before(i), F.lit(1))).otherwise(c)), ""))
 
 
 def _digits(number: Column, size: Column | int) -> Column:
@@ -108,57 +115,88 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda total, d: total + d)
 
 
+def _permute_digits(digits: Column, key: str, kind: str) -> Column:
+    """Permute all numbers of as many digits."""
+    size = F.length(digits)
+    cut = F.floor(size / 2).cast("int")
+    moved = permute(F.substr(digits, F.lit(1), cut), F.substr(digits, cut + 1, size - cut),
+                    F.pow(F.lit(10), cut), F.pow(F.lit(10), size - cut), key, kind)
+    return _once(moved, lambda m: F.concat(_digits(m["l"], cut), _digits(m["r"], size - cut)))
+
+
 def _card(found: Column, key: str) -> Column:
     """Another card number with a right check digit; other digit runs stay."""
-    digits = F.regexp_replace(found, r"\D", "")
-    free = F.length(digits) - 1
-    cut = F.floor(free / 2).cast("int")
-    moved = permute(F.substr(digits, F.lit(1), cut), F.substr(digits, cut + 1, free - cut),
-                    F.pow(F.lit(10), cut), F.pow(F.lit(10), free - cut), key, "card")
-    body = F.concat(_digits(moved["l"], cut), _digits(moved["r"], free - cut))
-    check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits) % 10 == 0, refill(found, F.concat(body, check.cast("string")))).otherwise(found)
+    def another(digits: Column) -> Column:
+        body = _permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+        checked = _once(body, lambda b: F.concat(
+            b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
+        return F.when(luhn_sum(digits) % 10 == 0, refill(found, checked)).otherwise(found)
+    return _once(F.regexp_replace(found, r"\D", ""), another)
+
+
+def _replace_all(text: Column, pattern: str, change: Callable[[Column], Column],
+                 between: Callable[[Column], Column] = lambda gap: gap) -> Column:
+    """``text`` with every match changed, and what lies between matches too."""
+    matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), change)
+    return F.array_join(F.flatten(F.zip_with(F.split(text, pattern, -1), matches, lambda gap, m: F.array(
+        between(gap), F.coalesce(m, F.lit(""))))), "")
 
 
 def _cards(found: Column, key: str) -> Column:
-    """A run of numbers with the card numbers in it replaced."""
-    grouped = (F.regexp_extract_all(found, F.lit(rf"(?<!\d)(?=({groups})(?!\d))"), F.lit(1)) for groups in CARD_GROUPS)
-    cards = F.concat(*grouped, F.regexp_extract_all(found, F.lit(CARD), F.lit(0)))
-    return F.aggregate(cards, found, lambda run, card: F.replace(run, card, _card(card, key)))
+    """A run of numbers with the card numbers in it replaced, in one pass.
+
+    A number that begins a valid card gets a letter before it: A if the card is
+    that number alone, B if it takes one more, and so on.  Cards are then read
+    from the left, so they don't overlap.
+    """
+    plain = lambda text: F.regexp_replace(text, "[A-E]", "")
+
+    def marked(ahead: Column) -> Column:
+        cards = (F.regexp_extract(ahead, rf"^(?:{groups})(?!\d)", 0) for groups in CARD_GROUPS)
+        size = F.coalesce(*(F.when(luhn_sum(F.regexp_replace(card, r"\D", "")) % 10 == 0, F.size(F.split(card, "[ -]")))
+                            for card in cards))
+        return F.concat(F.coalesce(F.char(size + 64), F.lit("")), F.regexp_extract(ahead, r"^\d+[ -]?", 0))
+
+    numbers = F.regexp_extract_all(found, F.lit(r"(?<!\d)(?=(\d+(?:[ -]\d+){0,4}[ -]?))"), F.lit(1))
+    run = F.array(F.array_join(F.transform(numbers, marked), ""))  # an array, so that it is computed once
+    replaced = F.transform(run, lambda text: _replace_all(
+        text, MARKED_CARD, lambda card: _card(plain(card), key),
+        lambda gap: _replace_all(plain(gap), CARD, lambda card: _card(card, key))))[0]
+    return F.when(found.rlike(r"^[\d -]+$"), replaced).otherwise(found)
 
 
 def _phone(found: Column, key: str) -> Column:
     """The country code stays, and a zero in brackets after it."""
     country = F.regexp_extract(found, rf"^(?:{COUNTRY}(?:[ .-]?\(0\))?)?", 0)
     own = F.substr(found, F.length(country) + 1)
-    digits = F.regexp_replace(own, r"\D", "")
-    size = F.length(digits)
-    cut = F.floor(size / 2).cast("int")
-    moved = permute(F.substr(digits, F.lit(1), cut), F.substr(digits, cut + 1, size - cut),
-                    F.pow(F.lit(10), cut), F.pow(F.lit(10), size - cut), key, "phone")
-    return F.concat(country, refill(own, F.concat(_digits(moved["l"], cut), _digits(moved["r"], size - cut))))
+    digits = _once(F.regexp_replace(own, r"\D", ""), lambda d: _permute_digits(d, key, "phone"))
+    return F.concat(country, refill(own, digits))
 
 
 def _social(found: Column, key: str) -> Column:
     area, group, serial = (F.split(found, "-")[k].try_cast("int") for k in range(3))
     place = F.when(area > 666, area - 2).otherwise(area - 1)
-    moved = permute(place * 99 + group - 1, serial - 1, 898 * 99, 9999, key, "social")
-    area = F.floor(moved["l"] / 99) + 1
-    return F.concat_ws("-", _digits(F.when(area >= 666, area + 1).otherwise(area), 3),
-                       _digits(moved["l"] % 99 + 1, 2), _digits(moved["r"] + 1, 4))
+
+    def written(moved: Column) -> Column:
+        area = F.floor(moved["l"] / 99) + 1
+        return F.concat_ws("-", _digits(F.when(area >= 666, area + 1).otherwise(area), 3),
+                           _digits(moved["l"] % 99 + 1, 2), _digits(moved["r"] + 1, 4))
+    return _once(permute(place * 99 + group - 1, serial - 1, 898 * 99, 9999, key, "social"), written)
 
 
 def _address(found: Column, key: str) -> Column:
     octets = [F.split(found, r"\.")[k].try_cast("int") for k in range(4)]
     moved = permute(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], 65_536, 65_536, key, "address")
-    return F.concat_ws(".", *(F.floor(moved[h] / d).cast("int") % 256 for h in ("l", "r") for d in (256, 1)))
+    return _once(moved, lambda m: F.concat_ws(
+        ".", *(F.floor(m[h] / d).cast("int") % 256 for h in ("l", "r") for d in (256, 1))))
 
 
 def _date(found: Column, pattern: str, key: str) -> Column:
     day = F.datediff(F.try_to_date(found, pattern), F.lit("1900-01-01").cast("date"))
     a, b = DAY_HALVES
     moved = permute(F.floor(day / b), day % b, a, b, key, "date")
-    date = F.date_add(F.lit("1900-01-01").cast("date"), (moved["l"] * b + moved["r"]).cast("int"))
+    days = _once(moved, lambda m: (m["l"] * b + m["r"]).cast("int"))
+    date = F.date_add(F.lit("1900-01-01").cast("date"), days)
     return F.when(day.between(0, a * b - 1), F.date_format(date, pattern)).otherwise(found)
 
 

@@ -326,6 +326,15 @@ def test_cards_beside_other_numbers(spark):
     assert same[1]["text"] == "qty 5 " + same[0]["text"]
 
 
+def test_cards_in_long_lists_of_numbers(spark):
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004"]  # made up
+    text = " 7 ".join(cards[k % 2] for k in range(15_000))
+    rows = [*enumerate(cards), (2, text)]
+    found = dict(pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect())
+    assert all(found[k] != card for k, card in enumerate(cards))
+    assert found[2] == " 7 ".join(found[k % 2] for k in range(15_000))
+
+
 def test_dates_of_timestamps_and_of_the_last_days(spark):
     texts = ["at 2021-03-04T10:15:00Z", "at 2099-12-31", "at 1900-01-01", "at 2021-03-04Tx"]  # made up
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
