@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenbird.plans import (baskets, drift, gold, history, identity, increments, learning, lineage, marts,
+from ovenbird.plans import (baskets, complaints, drift, gold, history, identity, increments, learning, lineage, marts,
                             neighbours, quality, refresh, settlement, silver, telemetry, templates)
 from ovenbird.plans.layers import REPORTING_DATE, Models, franchise_sales, published_columns, silver_columns
 from ovenbird.session import source_tag, state_dir
@@ -231,6 +231,11 @@ def review_sentiment_model(spark: SparkSession, location: str) -> DataFrame:
     return learning.review_sentiment_model(silver_customer_reviews(spark, location))
 
 
+def complaint_words(spark: SparkSession, location: str) -> DataFrame:
+    """Words that set each franchise's negative reviews apart."""
+    return complaints.complaint_words(silver_customer_reviews(spark, location))
+
+
 # ---------------------------------------------------------------- quality
 
 def silver_quality_report(spark: SparkSession, location: str) -> DataFrame:

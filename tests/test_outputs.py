@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ovenbird import jobs
 from ovenbird.plans import quality
+from ovenbird.plans.complaints import complaint_words
 from ovenbird.sources.sinks import insert_if_absent
 
 
@@ -81,3 +82,15 @@ def test_approx_franchise_month_counts(spark, sf001):
             assert r["approx_customers"] == r["c"]
         else:
             assert abs(r["approx_customers"] - r["c"]) <= 0.1 * r["c"]
+
+
+def test_complaint_words_of_small_franchises(spark):
+    # Made-up reviews; the last row of franchise 1 is a copy.
+    told = [(1, 1, "Cold bread, cold tea", "Negative"), (2, 1, "COLD and late", "Negative"), (3, 1, "late, Bread", "Negative"),
+            (3, 1, "late, Bread", "Negative"), (4, 2, "nice bread", "Positive"), (5, 2, "nice tea", "Positive"),
+            (6, 2, "cold", "Negative"), (7, None, "late late", "Negative"), (8, 1, None, "Negative"), (9, 1, "late", "Neutral")]
+    reviews = spark.createDataFrame(told, "review_id long, franchise_id long, review_text string, sentiment_bucket string")
+    found = [tuple(r) for r in complaint_words(reviews).orderBy("word_rank").collect()]
+    assert found == [(1, 1, "cold", 2, 2 / 3, 0.0), (1, 2, "late", 2, 2 / 3, 0.0)]  # bread: 2/3 is less than twice 1/2
+    assert complaint_words(reviews.where("sentiment_bucket = 'Negative'")).count() == 3
+    assert complaint_words(reviews.limit(0)).count() == 0
