@@ -185,3 +185,17 @@ def test_overlap_of_many_customers_is_near(spark):
     assert set(found) == {(1, 2), (1, 3), (2, 3)}
     assert abs(found[1, 2][0] - 20_000) < 4_500 and abs(found[1, 2][1] - 90_000) < 4_500
     assert found[1, 3][0] == found[2, 3][0] == 0 and abs(found[1, 3][1] - 60_000) < 3_000
+
+
+def test_overlap_does_not_send_sketches_with_each_pair(spark):
+    lines = spark.range(4000).select((F.col("id") % 40).alias("franchise_id"), (F.col("id") * 7 % 501).alias("customer_id"))
+    places = spark.range(42).select(F.col("id").alias("franchise_id"), F.lit("Town").alias("city"), F.lit("Mill").alias("district"))
+    bought = {}
+    for r in lines.collect():
+        bought.setdefault(r["franchise_id"], set()).add(r["customer_id"])
+    pairs = neighbours.neighbour_customer_overlap(lines, places, block=5)
+    sets = [bought.get(k, set()) for k in range(42)]
+    assert sorted(tuple(r)[2:] for r in pairs.collect()) == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a in range(42) for b in range(a + 1, 42)]
+    joined = neighbours.neighbour_customer_overlap(lines, places)._jdf.queryExecution().optimizedPlan().toString()
+    assert "franchise_a" not in joined[joined.index("Join"):]
