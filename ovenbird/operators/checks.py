@@ -6,19 +6,23 @@ nothing.  NULL never violates ``unique``, ``accepted_values`` or
 ``relationships``; it is what ``not_null`` looks for.
 
 The suite report fuses work per relation: every ``not_null`` and
-``accepted_values`` count of one relation comes from a single aggregate, and
-``unique`` / ``relationships`` counts aggregate by key *before* shuffling, so
-a hot key is pre-combined on the map side.
+``accepted_values`` count of one relation comes from a single aggregate, the
+keys of all ``unique`` checks share one shuffle, and ``relationships`` counts
+aggregate by key *before* shuffling, so a hot key is pre-combined on the map
+side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenbird.operators.totals import dealt
+
 UNIQUE = "unique"
 NOT_NULL = "not_null"
 ACCEPTED_VALUES = "accepted_values"
@@ -49,12 +53,21 @@ def as_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def unique_violations(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values of ``column`` in two or more rows: ``value, occurrences``."""
-    return (df.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1))
+def unique_violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Non-NULL values in two or more rows, for each of some ``unique`` checks:
+    ``model, column_name, value, occurrences``, values as text.
+
+    Nearly every key is different, so counting before the shuffle would only
+    fill memory.  The keys of all checks are dealt together, once.
+    """
+    keys = reduce(DataFrame.unionByName, [
+        models[c.model].where(F.col(c.column).isNotNull()).select(F.lit(i).alias("_check"), as_text(F.col(c.column)).alias("value"))
+        for i, c in enumerate(checks)])
+    names = F.array(*(F.struct(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name")) for c in checks))
+    return (dealt(keys, "_check", "value").groupBy("_check", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1)
+            .select(F.get(names, F.col("_check")).alias("_name"), "value", "occurrences")
+            .select("_name.*", "value", "occurrences"))
 
 
 def not_null_violations(df: DataFrame, column: str) -> DataFrame:
@@ -101,6 +114,14 @@ def _report_row(df: DataFrame, check: Check, failures: Column) -> DataFrame:
     )
 
 
+def _report_rows(checks: Sequence[Check]) -> Column:
+    """Report rows of checks whose failures are the columns ``_f0``, ``_f1``, ..."""
+    return F.array(*(F.struct(
+        F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name"),
+        F.lit(c.severity).alias("severity"), F.col(f"_f{i}").cast("long").alias("failures"))
+        for i, c in enumerate(checks)))
+
+
 def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Run a suite: one row per check with ``failures`` and ``status``.
 
@@ -126,22 +147,22 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
                     text = as_text(F.col(c.column))
                     bad = F.when(~text.isin(list(c.values)), text)
                     aggs.append(F.count_distinct(bad).alias(f"_f{i}"))
-            rows = F.array(*(F.struct(
-                F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name"),
-                F.lit(c.severity).alias("severity"), F.col(f"_f{i}").cast("long").alias("failures"))
-                for i, c in enumerate(fused)))
-            parts.append(df.agg(*aggs).select(F.inline(rows)))
+            parts.append(df.agg(*aggs).select(F.inline(_report_rows(fused))))
         for c in model_checks:
-            if c.kind == UNIQUE:
-                v = unique_violations(df, c.column)
-                parts.append(_report_row(v.agg(F.count(F.lit(1)).alias("_f")), c, F.col("_f")))
-            elif c.kind == RELATIONSHIPS:
+            if c.kind == RELATIONSHIPS:
                 v = relationship_violations(df, c.column, models[c.parent], c.parent_column)
                 parts.append(_report_row(v.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("_f")),
                                          c, F.col("_f")))
-            elif c.kind not in (NOT_NULL, ACCEPTED_VALUES):
+            elif c.kind not in (UNIQUE, NOT_NULL, ACCEPTED_VALUES):
                 raise ValueError(f"unknown check kind {c.kind!r}")
 
+    unique = [c for c in checks if c.kind == UNIQUE]
+    if unique:
+        # One row of counts, so that checks without repeated values are there too.
+        repeated = unique_violations(models, unique).agg(*(
+            F.count_if((F.col("model") == c.model) & (F.col("column_name") == c.column)).alias(f"_f{i}") for i, c in enumerate(unique)))
+        parts.append(repeated.select(F.inline(_report_rows(unique))))
+
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

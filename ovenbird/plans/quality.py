@@ -88,15 +88,8 @@ def unique_key_violations(models: Mapping[str, DataFrame],
                           checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
     """Every repeated non-NULL key of every unique check: ``model,
     column_name, key_value, occurrences``."""
-    parts = []
-    for c in checks:
-        if c.kind != UNIQUE:
-            continue
-        v = unique_violations(models[c.model], c.column)
-        parts.append(v.select(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
-                              F.col("value").cast("string").alias("key_value"),
-                              F.col("occurrences").cast("long").alias("occurrences")))
-    return _union(parts)
+    repeated = unique_violations(models, [c for c in checks if c.kind == UNIQUE])
+    return repeated.withColumnRenamed("value", "key_value")
 
 
 def null_key_counts(models: Mapping[str, DataFrame],
