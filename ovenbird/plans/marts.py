@@ -19,6 +19,7 @@ from ovenbird.functions.ratings import rating_tenths
 from ovenbird.operators.approx import approx_distinct
 from ovenbird.operators.joins import join_dimension
 from ovenbird.operators.ranking import ascending_nulls_last, top_n_per_group
+from ovenbird.operators.totals import group_totals
 from ovenbird.plans.gold import with_sales_month
 from ovenbird.plans.silver import SILVER_TRANSACTION_COLUMNS
 
@@ -26,12 +27,8 @@ from ovenbird.plans.silver import SILVER_TRANSACTION_COLUMNS
 def country_month_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, orders, customers and franchises per franchise country and
     month."""
-    return with_sales_month(fact).groupBy("franchise_country", "sales_month").agg(
-        F.sum("total_price").alias("revenue"),
-        F.count_distinct("transaction_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("franchise_id").alias("franchises"),
-    )
+    return group_totals(with_sales_month(fact), ["franchise_country", "sales_month"], [F.sum("total_price").alias("revenue")],
+                        {"orders": "transaction_id", "customers": "customer_id", "franchises": "franchise_id"})
 
 
 def payment_method_mix(fact: DataFrame) -> DataFrame:
@@ -118,12 +115,10 @@ def reputation_vs_revenue(sentiment: DataFrame, performance: DataFrame) -> DataF
 
 def franchise_daily_sales(transactions: DataFrame) -> DataFrame:
     """Daily revenue, orders, units and customers per franchise."""
-    return transactions.groupBy("franchise_id", "transaction_date").agg(
-        F.sum("total_price").alias("revenue"),
-        F.count_distinct("transaction_id").alias("orders"),
-        F.sum("quantity").alias("units"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
+    return group_totals(transactions, ["franchise_id", "transaction_date"],
+                        [F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units")],
+                        {"orders": "transaction_id", "customers": "customer_id"}) \
+        .select("franchise_id", "transaction_date", "revenue", "orders", "units", "customers")
 
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:
@@ -172,12 +167,9 @@ def supplier_revenue(fact: DataFrame, franchise_dim: DataFrame) -> DataFrame:
                             dim, F.col("franchise_id") == F.col("_fid"))
     # Franchises are the fact's: a sale at a franchise missing from the
     # dimension still flows through that franchise (into the NULL group).
-    return joined.groupBy(*SUPPLIER_KEYS).agg(
-        F.count_distinct("franchise_id").alias("franchises"),
-        F.sum("total_price").alias("revenue"),
-        F.count_distinct("transaction_id").alias("orders"),
-        F.sum("quantity").alias("units"),
-    )
+    return group_totals(joined, SUPPLIER_KEYS, [F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units")],
+                        {"franchises": "franchise_id", "orders": "transaction_id"}) \
+        .select(*SUPPLIER_KEYS, "franchises", "revenue", "orders", "units")
 
 
 def approx_franchise_month_customers(fact: DataFrame) -> DataFrame:

@@ -32,3 +32,9 @@ def test_unique_keys_are_dealt_once_to_all_partitions(spark):
     found = unique_violations(models, [Check("numbers", "id", UNIQUE), Check("names", "name", UNIQUE)])
     assert plan(found).count("Exchange") == plan(found).count("REPARTITION_BY_NUM") == 1
     assert sorted(map(tuple, found.collect())) == [("names", "name", "b", 3), ("numbers", "id", "1", 2)]
+
+
+def test_daily_sales_make_no_copy_of_a_row_for_each_count(spark):
+    found = marts.franchise_daily_sales(sales(spark))
+    assert "Expand" not in plan(found)
+    assert {tuple(r) for r in found.collect()} == {(1, DAY, 30, 2, 4, 1), (1, None, 5, 1, 4, 1), (2, DAY, None, 1, 1, 1)}
