@@ -20,6 +20,7 @@ from ovenbird.functions.labels import recency_status, reputation_tier, value_seg
 from ovenbird.functions.ratings import rating_tenths
 from ovenbird.operators.joins import join_dimension
 from ovenbird.operators.ranking import global_rank, rank_within, share_of_total, top_n_per_group
+from ovenbird.operators.totals import group_totals
 from ovenbird.session import checkpointed, spread
 
 
@@ -124,11 +125,10 @@ def top_product_per_franchise_month(sales: DataFrame) -> DataFrame:
 def gold_franchise_performance(fact: DataFrame) -> DataFrame:
     """Monthly franchise scorecard with top product and revenue rank."""
     sales = with_sales_month(fact)
-    monthly = sales.groupBy(*FRANCHISE_MONTH_KEYS).agg(
-        F.sum("total_price").alias("total_revenue"),
-        F.sum("quantity").alias("total_units_sold"),
-        F.count_distinct("transaction_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    monthly = group_totals(
+        sales, FRANCHISE_MONTH_KEYS,
+        [F.sum("total_price").alias("total_revenue"), F.sum("quantity").alias("total_units_sold")],
+        {"total_orders": "transaction_id", "unique_customers": "customer_id"},
     ).withColumn("avg_order_value", avg_order_value(F.col("total_revenue"), F.col("total_orders")))
     top = top_product_per_franchise_month(sales)
     # A NULL month never matches, so its top product stays NULL.
@@ -195,13 +195,11 @@ def customer_ltv_from_sales(sales: DataFrame, customers: DataFrame,
 
 def gold_product_performance(fact: DataFrame) -> DataFrame:
     """Chain-wide product revenue mix, share of total and revenue rank."""
-    products = fact.groupBy("product").agg(
-        F.count_distinct("transaction_id").alias("total_orders"),
-        F.sum("quantity").alias("total_units_sold"),
-        F.sum("total_price").alias("total_revenue"),
-        round_ratio(F.sum("unit_price"), F.count("unit_price")).alias("avg_unit_price"),
-        F.count_distinct("franchise_id").alias("franchises_selling"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    products = group_totals(
+        fact, ["product"],
+        [F.sum("quantity").alias("total_units_sold"), F.sum("total_price").alias("total_revenue"),
+         round_ratio(F.sum("unit_price"), F.count("unit_price")).alias("avg_unit_price")],
+        {"total_orders": "transaction_id", "franchises_selling": "franchise_id", "unique_customers": "customer_id"},
     )
     # One row per product: stored once, so the share and the rank below read
     # this small table instead of recomputing the fact.

@@ -38,3 +38,11 @@ def test_daily_sales_make_no_copy_of_a_row_for_each_count(spark):
     found = marts.franchise_daily_sales(sales(spark))
     assert "Expand" not in plan(found)
     assert {tuple(r) for r in found.collect()} == {(1, DAY, 30, 2, 4, 1), (1, None, 5, 1, 4, 1), (2, DAY, None, 1, 1, 1)}
+
+
+def test_scorecard_makes_no_copy_of_a_row_for_each_count(spark):
+    found = gold.gold_franchise_performance(sales(spark))
+    assert "Expand" not in plan(found)
+    got = {(r["franchise_id"], r["sales_month"] is None): (r["total_revenue"], r["total_orders"], r["unique_customers"])
+           for r in found.collect()}
+    assert got == {(1, False): (30, 2, 1), (1, True): (5, 1, 1), (2, False): (None, 1, 1)}
