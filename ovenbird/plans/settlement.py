@@ -53,10 +53,13 @@ def merged(parts: Sequence[DataFrame]) -> DataFrame:
     repeated merge matters.  A receipt may come before its line and waits.
     """
     every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # The ordered form holds the whole line, so the line itself needn't travel with it.
     fields = [f for c in LINE_COLUMNS for f in (F.col(f"line.{c}").isNull().alias(f"no_{c}"), F.col(f"line.{c}"))]
     order = F.when(F.col("line").isNotNull(), F.struct(*fields))
-    return every.groupBy("transaction_id").agg(F.min_by("line", order).alias("line"),
-                                               F.max("receipt").alias("receipt"))
+    first = every.select("transaction_id", order.alias("_line"), "receipt").groupBy("transaction_id").agg(
+        F.min("_line").alias("_line"), F.max("receipt").alias("receipt"))
+    line = F.when(F.col("_line").isNotNull(), F.struct(*(F.col(f"_line.{c}") for c in LINE_COLUMNS)))
+    return first.select("transaction_id", line.alias("line"), "receipt")
 
 
 def settled(ledger: DataFrame) -> DataFrame:

@@ -46,3 +46,15 @@ def test_scorecard_makes_no_copy_of_a_row_for_each_count(spark):
     got = {(r["franchise_id"], r["sales_month"] is None): (r["total_revenue"], r["total_orders"], r["unique_customers"])
            for r in found.collect()}
     assert got == {(1, False): (30, 2, 1), (1, True): (5, 1, 1), (2, False): (None, 1, 1)}
+
+
+def test_ledger_merge_sends_each_line_once(spark):
+    lines = spark.range(3).select(*(F.lit(None).cast("string").alias(c) if c == "product" else F.col("id").alias(c)
+                                    for c in SILVER_TRANSACTION_COLUMNS))
+    better = lines.withColumn("product", F.lit("Bun")).withColumn("transaction_id", F.lit(1).cast("long"))
+    receipts = spark.createDataFrame([(5, dt.datetime(2024, 3, 1), 1, 40)],
+                                     "transactionID long, arrived_at timestamp, receipt_id long, totalPrice long")
+    found = settlement.merged(settlement.entries(lines.unionByName(better), receipts))
+    assert "min_by" not in plan(found)
+    got = {r["transaction_id"]: r["line"] and (r["line"]["customer_id"], r["line"]["product"]) for r in found.collect()}
+    assert got == {0: (0, None), 1: (0, "Bun"), 2: (2, None), 5: None}
